@@ -71,3 +71,28 @@ def rank_within(
     if limit is not None:
         out = out.where(F.col(name) <= limit)
     return out
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = max of ``value_col`` over rows strictly earlier in ``order_col``.
+
+    A prefix maximum without a global window: rows are sorted and
+    checkpointed; each partition takes its running maximum locally, and a
+    table with one row per partition carries the maxima of all earlier
+    partitions. ``order_col`` must be unique.
+    """
+    ordered = cut_lineage(df.orderBy(order_col).withColumn("_part", F.spark_partition_id()))
+    local = ordered.withColumn(
+        "_local_max",
+        F.max(value_col).over(
+            Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    part_max = ordered.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
+    carry = part_max.withColumn(
+        "_carry", F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_part", "_carry")
+    joined = local.join(F.broadcast(carry), "_part")
+    return joined.withColumn(out_col, F.greatest(F.col("_local_max"), F.col("_carry"))).drop(
+        "_part", "_local_max", "_carry"
+    )
