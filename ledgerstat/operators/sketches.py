@@ -41,16 +41,6 @@ _SUMMARY = T.StructType([
 ])
 
 
-def _misra_gries(counters: dict, batch_counts: pd.Series, capacity: int) -> dict:
-    for item, n in batch_counts.items():
-        counters[item] = counters.get(item, 0) + int(n)
-    if len(counters) > capacity:
-        # Subtract the (capacity+1)-th largest count and drop what falls to zero.
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        counters = {k: v - cut for k, v in counters.items() if v > cut}
-    return counters
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Items holding at least ``share`` of the rows, found with Misra-Gries summaries.
 
@@ -61,12 +51,18 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float
     """
     capacity = int(round(1 / error))
 
+    # Self-contained so that it is shipped to the Python workers by value.
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
         seen = 0
         for b in batches:
             seen += len(b)
-            counters = _misra_gries(counters, b[column].value_counts(), capacity)
+            for item, n in b[column].value_counts().items():
+                counters[item] = counters.get(item, 0) + int(n)
+            if len(counters) > capacity:
+                # Subtract the (capacity+1)-th largest count; drop what falls to zero.
+                cut = sorted(counters.values(), reverse=True)[capacity]
+                counters = {k: v - cut for k, v in counters.items() if v > cut}
         rows = [(k, v, 0) for k, v in counters.items()] + [(None, 0, seen)]
         yield pd.DataFrame(rows, columns=["item", "count", "seen"])
 

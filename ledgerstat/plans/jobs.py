@@ -141,8 +141,10 @@ def write_cursor(spark: SparkSession, store: str, timeframe, cursor: int) -> Non
 def full_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     """Roll the whole ledger up into closed periods, store them and the cursor; return the stored rows."""
     spark = ledger.spark
-    write_stats(ledger.stats(timeframe), store, timeframe)
-    cursor = flows.high_water_mark(ledger.legs, timeframe).first()["cursor"]
+    # The rollup and its cursor both read the legs: materialise them once.
+    legs = cut_lineage(ledger.legs)
+    write_stats(flows.flow_stats(legs, ledger.unit_ticks, timeframe), store, timeframe)
+    cursor = flows.high_water_mark(legs, timeframe).first()["cursor"]
     write_cursor(spark, store, timeframe, cursor)
     return read_stats(spark, store, timeframe)
 

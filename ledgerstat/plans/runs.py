@@ -144,7 +144,8 @@ def validate_ledger(spark, root) -> DataFrame:
 
 def exclude_self_issued(spark, root) -> DataFrame:
     t = _ledger(spark, root).t
-    return balances.exclude_self_issued(balances.latest_balances(t.balance_updates), t.asset_definitions)
+    kept = balances.exclude_self_issued(balances.latest_balances(t.balance_updates), t.asset_definitions)
+    return kept.select("address", "asset", "balance")
 
 
 # Rates and assets.
