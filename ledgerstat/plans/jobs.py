@@ -24,7 +24,7 @@ from ledgerstat.operators.balances import SNAPSHOT_COLUMNS
 from ledgerstat.operators.flows import STATS_COLUMNS
 from ledgerstat.operators.legs import distinct_responses
 from ledgerstat.plans.ledger import Ledger
-from ledgerstat.session import cut_lineage
+from ledgerstat.session import cut_lineage, path_exists
 from ledgerstat.settings import HOUR_SECONDS, timeframe_name
 
 STATS_SCHEMA = T.StructType([
@@ -80,10 +80,7 @@ def cursor_path(store: str, timeframe) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return path_exists(spark, path)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

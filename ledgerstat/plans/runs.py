@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ledgerstat.operators import assets, balances, flows, graph, models, quality, rates, sketches
 from ledgerstat.plans import api, jobs, reports
 from ledgerstat.plans.ledger import DEFAULT_FIRST_HOUR, DEFAULT_LAST_HOUR, Ledger
-from ledgerstat.session import new_work_path
+from ledgerstat.session import new_work_path, path_exists
 from ledgerstat.settings import ALL
+from ledgerstat.streaming import ledger_stream
 
 WHOLE_RANGE = (0, 2**62)
 # Calls before this instant (2024-04-22 UTC) train the bounce model.
@@ -388,3 +389,69 @@ def activity_forecast(spark, root) -> DataFrame:
     return models.activity_forecast(ledger.calls, ledger.stats("daily"))
 
 
+
+
+# Streams. Each reads the feed files as streams, processes everything
+# available (``availableNow``) and returns the table it appended to.
+
+def _feed_glob(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
+def _run_legs_stream(spark, root, work: str) -> str:
+    legs_path = f"{work}/legs"
+    q = ledger_stream.start_legs_stream(
+        spark, _feed_glob(root, "responses"), _feed_glob(root, "units"), _feed_glob(root, "outputs"),
+        legs_path, f"{work}/_checkpoints/legs",
+    )
+    q.awaitTermination()
+    return legs_path
+
+
+def stream_ledger_legs(spark, root) -> DataFrame:
+    work = new_work_path(spark, "stream")
+    return spark.read.schema(ledger_stream.LEGS_SCHEMA).parquet(_run_legs_stream(spark, root, work))
+
+
+def _run_stats_stream(spark, root, timeframe, delay_seconds=49 * 3600, k=None):
+    ledger = _ledger(spark, root)
+    work = new_work_path(spark, "stream")
+    legs_path = _run_legs_stream(spark, root, work)
+    stats_path = f"{work}/stats_{timeframe}"
+    board = f"{work}/top_contracts" if k else None
+    q = ledger_stream.start_stats_stream(
+        spark, legs_path, ledger.unit_ticks, timeframe, stats_path, f"{work}/_checkpoints/stats_{timeframe}",
+        delay_seconds, board, k or 10,
+    )
+    q.awaitTermination()
+    return stats_path, board
+
+
+def stream_hourly_stats(spark, root, delay_seconds=49 * 3600) -> DataFrame:
+    path, _ = _run_stats_stream(spark, root, "hourly", delay_seconds)
+    return jobs._read_or_empty(spark, path, jobs.STATS_SCHEMA).select(*flows.STATS_COLUMNS)
+
+
+def stream_daily_stats(spark, root, delay_seconds=49 * 3600) -> DataFrame:
+    path, _ = _run_stats_stream(spark, root, "daily", delay_seconds)
+    return jobs._read_or_empty(spark, path, jobs.STATS_SCHEMA).select(*flows.STATS_COLUMNS)
+
+
+def stream_top_contracts(spark, root, delay_seconds=49 * 3600, k=10) -> DataFrame:
+    _, board = _run_stats_stream(spark, root, "hourly", delay_seconds, k)
+    schema = "address string, usd_amount_in double, rank int, period bigint"
+    if not path_exists(spark, board):
+        return spark.createDataFrame([], "period bigint, address string, usd_amount_in double, rank int")
+    return spark.read.schema(schema).parquet(board).select("period", "address", "usd_amount_in", "rank")
+
+
+def stream_balance_snapshots(spark, root, delay_seconds=3600, first_hour=DEFAULT_FIRST_HOUR) -> DataFrame:
+    ledger = _ledger(spark, root)
+    work = new_work_path(spark, "stream")
+    path = f"{work}/balances_hourly"
+    q = ledger_stream.start_snapshot_stream(
+        spark, _feed_glob(root, "balance_updates"), ledger.t.asset_definitions, ledger.unit_ticks,
+        f"{work}/balance_log", path, f"{work}/_checkpoints/balances", first_hour, delay_seconds,
+    )
+    q.awaitTermination()
+    return jobs._read_or_empty(spark, path, jobs.SNAPSHOT_SCHEMA).select(*balances.SNAPSHOT_COLUMNS)
