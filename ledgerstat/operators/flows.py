@@ -1,6 +1,6 @@
 """Per-period inflow, outflow and usage of each contract and asset.
 
-Counting rules kept from the service this library replaces:
+Counting rules:
 
 * ``triggers_count`` and ``bounced_count`` count payment legs, not calls.
 * When a key has inbound legs, its counts and ``num_users`` come from them

@@ -4,11 +4,10 @@
 by :func:`ledgerstat.operators.flows.flow_stats` or read back from storage),
 ``snapshots`` one with the balance snapshot columns. ``asset`` is already
 resolved to an id: ``ALL`` means no filter and ``None`` the base coin (see
-:func:`ledgerstat.operators.assets.resolve_asset`). Queries that the users
-of the statistics service rely on are reproduced with their rules: USD sums
-skip NULLs and are exact in cents, raw amounts appear only when one asset is
-chosen (units differ between assets), and ``num_users`` sums count a caller
-once per contract and asset.
+:func:`ledgerstat.operators.assets.resolve_asset`). USD sums skip NULLs
+and are exact in cents, raw amounts appear only when one asset is chosen
+(units differ between assets), and ``num_users`` sums count a caller once
+per contract and asset.
 """
 
 from __future__ import annotations
