@@ -47,7 +47,10 @@ def clean_calls(responses: DataFrame, units: DataFrame) -> DataFrame:
     Adds ``ts``, the trigger unit's timestamp in epoch seconds.
     """
     u = units.select(F.col("unit").alias("trigger_unit"), F.col("timestamp").alias("ts"))
-    return distinct_responses(responses).join(u, "trigger_unit", "inner")
+    # Partitioning by trigger unit first lets one shuffle serve the
+    # de-duplication and the join with units.
+    calls = responses.select(*CALL_COLUMNS).repartition("trigger_unit").distinct()
+    return calls.join(u, "trigger_unit", "inner")
 
 
 def ledger_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:

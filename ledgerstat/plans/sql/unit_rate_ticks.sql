@@ -2,7 +2,7 @@
 WITH ticks AS (
     SELECT DISTINCT pair, rate, valid_from FROM rates WHERE suffix(pair, '_USD')
 ), meta AS (
-    SELECT asset, arg_max(decimals, registered_at) AS decimals FROM asset_metadata GROUP BY asset
+    SELECT asset, arg_max_null(decimals, registered_at) AS decimals FROM asset_metadata GROUP BY asset
 )
 SELECT CASE WHEN t.pair = 'GBYTE_USD' THEN NULL ELSE left(t.pair, length(t.pair) - 4) END AS asset,
        t.valid_from,

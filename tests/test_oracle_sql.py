@@ -66,3 +66,19 @@ def test_control_totals_are_consistent(spark, data_dir):
     d = daily.agg(F.sum("amount_in"), F.sum("amount_out")).first()
     assert tuple(h) == tuple(d)
     assert not math.isnan(float(h[0]))
+
+
+
+SIMPLE = ["inflow", "outflow", "bounce_rates", "daily_active_callers", "price_coverage", "rate_intervals", "asset_catalog"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", SIMPLE)
+def test_simple_queries(spark, data_dir, folder, name):
+    from ledgerstat.plans import runs
+
+    root = str(data_dir / folder)
+    got = getattr(runs, name)(spark, root).collect()
+    exp = duck(root).sql(reference_sql(name)).fetchall()
+    ok, n_got, n_exp = same_rows(got, exp)
+    assert ok, (n_got, n_exp)
