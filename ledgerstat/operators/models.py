@@ -14,6 +14,7 @@ from ledgerstat.settings import DAY_SECONDS
 
 # Prior weight (in calls) pulling sparse groups' bounce rates toward the global rate.
 SMOOTHING = 20.0
+FOLDS = 5
 
 
 def call_features(calls: DataFrame, legs: DataFrame) -> DataFrame:
@@ -38,10 +39,15 @@ def call_features(calls: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def _target_rate(train: DataFrame, keys: list[str], name: str, prior) -> DataFrame:
+def _group_stats(train: DataFrame, keys: list[str], name: str) -> DataFrame:
     return train.groupBy(*keys).agg(
-        ((F.sum("bounced") + F.lit(SMOOTHING) * prior) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias(name),
-        F.count(F.lit(1)).alias(f"{name}_n"),
+        F.sum("bounced").cast("double").alias(f"{name}_s"), F.count(F.lit(1)).cast("double").alias(f"{name}_n")
+    )
+
+
+def _fold_stats(train: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return train.groupBy(*keys, "_fold").agg(
+        F.sum("bounced").cast("double").alias(f"{name}_fs"), F.count(F.lit(1)).cast("double").alias(f"{name}_fn")
     )
 
 
@@ -54,6 +60,8 @@ def bounce_classifier(calls: DataFrame, legs: DataFrame, split_ts: int) -> DataF
     them.
     """
     feats = call_features(calls, legs)
+    # Folds for out-of-fold target encoding of the training calls.
+    feats = feats.withColumn("_fold", F.pmod(F.xxhash64("response_id"), F.lit(FOLDS)))
     train = feats.where(F.col("ts") < F.lit(int(split_ts)))
     test = feats.where(F.col("ts") >= F.lit(int(split_ts)))
     prior = train.select(F.avg("bounced")).scalar()
@@ -64,13 +72,21 @@ def bounce_classifier(calls: DataFrame, legs: DataFrame, split_ts: int) -> DataF
         (["contract", "base_bucket"], "r_contract_size"),
     ]
 
-    def encode(df: DataFrame) -> DataFrame:
+    def encode(df: DataFrame, is_train: bool) -> DataFrame:
+        """Smoothed bounce rate per group; a training row sees only the other folds' labels."""
         out = df
         for keys, name in encodings:
-            out = out.join(_target_rate(train, keys, name, prior), keys, "left")
-            out = out.withColumn(name, F.coalesce(F.col(name), prior)).withColumn(
-                f"{name}_n", F.coalesce(F.col(f"{name}_n"), F.lit(0)).cast("double")
+            out = out.join(_group_stats(train, keys, name), keys, "left")
+            s = F.coalesce(F.col(f"{name}_s"), F.lit(0.0))
+            n = F.coalesce(F.col(f"{name}_n"), F.lit(0.0))
+            if is_train:
+                out = out.join(_fold_stats(train, keys, name), [*keys, "_fold"], "left")
+                s = s - F.coalesce(F.col(f"{name}_fs"), F.lit(0.0))
+                n = n - F.coalesce(F.col(f"{name}_fn"), F.lit(0.0))
+            out = out.withColumn(name, (s + F.lit(SMOOTHING) * prior) / (n + F.lit(SMOOTHING))).withColumn(
+                f"{name}_n", n
             )
+            out = out.drop(f"{name}_s", f"{name}_fs", f"{name}_fn")
         return out
 
     inputs = [
@@ -79,8 +95,8 @@ def bounce_classifier(calls: DataFrame, legs: DataFrame, split_ts: int) -> DataF
     ]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(encode(train).withColumn("label", F.col("bounced").cast("double")))
-    scored = model.transform(encode(test))
+    model = Pipeline(stages=[assembler, gbt]).fit(encode(train, True).withColumn("label", F.col("bounced").cast("double")))
+    scored = model.transform(encode(test, False))
     p = vector_to_array(F.col("probability"))[1]
     return scored.select("response_id", p.alias("p_bounce"))
 
