@@ -455,3 +455,18 @@ def stream_balance_snapshots(spark, root, delay_seconds=3600, first_hour=DEFAULT
     )
     q.awaitTermination()
     return jobs._read_or_empty(spark, path, jobs.SNAPSHOT_SCHEMA).select(*balances.SNAPSHOT_COLUMNS)
+
+
+def stream_validate_ledger(spark, root) -> DataFrame:
+    """Log the three feeds as streams, then quarantine over everything that arrived."""
+    work = new_work_path(spark, "stream")
+    logs = {}
+    for name in ("units", "outputs", "responses"):
+        logs[name] = f"{work}/log_{name}"
+        ledger_stream.start_feed_log(
+            spark, _feed_glob(root, name), name, logs[name], f"{work}/_checkpoints/log_{name}"
+        ).awaitTermination()
+    issues = ledger_stream.validate_logged_feeds(spark, logs)
+    path = f"{work}/quarantine"
+    issues.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -213,3 +213,27 @@ def start_snapshot_stream(
 
 def stream_name(timeframe) -> str:
     return f"stats_{timeframe_name(timeframe)}"
+
+
+def start_feed_log(spark: SparkSession, feed_path: str, name: str, log_path: str, checkpoint: str) -> StreamingQuery:
+    """Append a feed's new files to an exactly-once log table (file sink commit protocol)."""
+    return (
+        read_feed_stream(spark, feed_path, name)
+        .writeStream.format("parquet")
+        .option("path", log_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def validate_logged_feeds(spark: SparkSession, logs: dict[str, str]) -> DataFrame:
+    """Quarantine rows over the logged feeds.
+
+    A response counts as missing its trigger unit only against every unit
+    logged so far, so this runs once the input has been processed.
+    """
+    from ledgerstat.operators.quality import validate_ledger
+
+    read = {n: spark.read.schema(FEED_SCHEMAS[n]).parquet(p) for n, p in logs.items()}
+    return validate_ledger(read["responses"], read["units"], read["outputs"])

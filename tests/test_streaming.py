@@ -58,3 +58,14 @@ def test_stream_restart_changes_nothing(spark, data_dir):
     got = spark.read.schema(ledger_stream.LEGS_SCHEMA).parquet(legs_path)
     expected = Ledger.load(spark, src).legs
     assert keyed(got, got.columns) == keyed(expected, got.columns)
+
+
+def test_stream_validate_equals_batch(spark, data_dir):
+    from ledgerstat.operators.quality import validate_ledger
+
+    root = str(data_dir / "odd")
+    got = runs.stream_validate_ledger(spark, root)
+    t = Ledger.load(spark, root).t
+    expected = validate_ledger(t.responses, t.units, t.outputs)
+    cols = ["table_name", "row_key", "reason"]
+    assert keyed(got, cols) == keyed(expected, cols)
