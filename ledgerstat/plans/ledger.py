@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstat.operators import assets, balances, flows, legs, rates
-from ledgerstat.settings import ALL, HOUR_SECONDS
+from ledgerstat.settings import HOUR_SECONDS
 from ledgerstat.sources.ledger import LedgerTables
 
 # Default span of the snapshot backfill: the hours of April 2024.
@@ -76,4 +76,4 @@ class Ledger:
         return row["contract"]
 
 
-__all__ = ["Ledger", "ALL", "DEFAULT_FIRST_HOUR", "DEFAULT_LAST_HOUR"]
+__all__ = ["Ledger", "DEFAULT_FIRST_HOUR", "DEFAULT_LAST_HOUR"]
