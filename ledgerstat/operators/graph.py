@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstat.operators.components import connected_components
 from ledgerstat.operators.legs import distinct_responses
 from ledgerstat.session import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def call_parents(responses: DataFrame) -> DataFrame:
     """Each distinct call with its parent: the call whose response unit is its trigger unit."""
@@ -42,7 +41,8 @@ def trigger_chains(responses: DataFrame) -> DataFrame:
             F.when(F.col("parent_response_id").isNull(), 0).otherwise(1).alias("depth"),
         )
     )
-    for _ in range(MAX_ROUNDS):
+    rounds_left = state.count().bit_length() + 1
+    while True:
         hop = state.select(F.col("response_id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
         nxt = state.join(hop, "anc", "left").select(
             "response_id",
@@ -53,6 +53,10 @@ def trigger_chains(responses: DataFrame) -> DataFrame:
         nxt = cut_lineage(nxt)
         moved = nxt.where("_moved").limit(1).count()
         state = nxt.drop("_moved")
+        rounds_left -= 1
+        ring = state.where("response_id = anc and depth > 0").limit(1).count()
+        if ring or (moved and not rounds_left):
+            raise ValueError("calls trigger each other in a ring; their chains have no first call")
         if moved == 0:
             break
     roots = calls.select(F.col("response_id").alias("anc"), F.col("trigger_address").alias("root_caller"))
@@ -76,28 +80,7 @@ def contract_call_edges(responses: DataFrame) -> DataFrame:
 
 
 def contract_call_components(responses: DataFrame) -> DataFrame:
-    """Connected clusters of contracts that call each other, labelled by their smallest address.
-
-    Min-label propagation over the edge list: every round each contract takes
-    the smallest label among itself and its neighbours, until no label moves.
-    """
-    edges = cut_lineage(contract_call_edges(responses))
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both)
-    labels = cut_lineage(both.select(F.col("src").alias("address")).distinct().withColumn("component", F.col("address")))
-    for _ in range(10_000):
-        offered = both.join(labels.select(F.col("address").alias("dst"), F.col("component").alias("lbl")), "dst").groupBy(
-            F.col("src").alias("address")
-        ).agg(F.min("lbl").alias("lbl"))
-        nxt = labels.join(offered, "address", "left").select(
-            "address",
-            F.least(F.col("component"), F.coalesce(F.col("lbl"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("lbl"), F.col("component")) < F.col("component")).alias("_moved"),
-        )
-        nxt = cut_lineage(nxt)
-        moved = nxt.where("_moved").limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
+    """Connected clusters of contracts that call each other, labelled by their smallest address."""
+    labels = cut_lineage(connected_components(contract_call_edges(responses), "src", "dst"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("address", "component", "size")
+    return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +13,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Job outputs and lineage cuts live there so that they survive the loss of
-    any executor. The setting must be present; callers that run without a
-    cluster (tests, local tools) set it themselves before calling.
+    any executor. A session whose master is local has only its own disk, so
+    there an unset setting means a new temporary folder; on a cluster the
+    setting must be present.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; ledgerstat needs a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; ledgerstat needs a shared folder")
+        path = tempfile.mkdtemp(prefix="ledgerstat-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
