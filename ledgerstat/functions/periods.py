@@ -60,7 +60,7 @@ def normalize_limit(limit, *, falsy_means_all: bool = False):
         value = float(limit)
         if math.isnan(value):
             raise ValueError
-        n = int(value)  # truncation toward zero
+        n = int(max(min(value, MAX_LIMIT), -MAX_LIMIT))  # truncation toward zero, infinities included
     except (TypeError, ValueError):
         return DEFAULT_LIMIT
     if value < 0 and n == 0:

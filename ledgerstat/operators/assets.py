@@ -114,7 +114,8 @@ def resolve_asset(spark: SparkSession, metadata: DataFrame, definitions: DataFra
 def symbol_collisions(metadata: DataFrame) -> DataFrame:
     """Symbols naming more than one asset, exactly or up to case and surrounding white space."""
     named = newest_registrations(metadata).where(F.col("name").isNotNull())
-    key = F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""))
+    # Lower case writes a capital sigma in two ways, by its place in the word; folding knows only one.
+    key = F.translate(F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")), "\u03c2", "\u03c3")
     grouped = named.groupBy(key.alias("key")).agg(
         F.count("asset").alias("assets"),
         F.count_distinct("name").alias("exact_names"),

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstat.functions.money import sum_usd
@@ -115,22 +115,20 @@ def activity_forecast(calls: DataFrame, daily_stats: DataFrame, halflife_days: f
     )
     series = per_day_calls.join(per_day_usd, ["contract", "day"], "full_outer")
     last_day = series.select(F.max("day")).scalar()
-    decay = F.pow(F.lit(0.5), (last_day - F.col("day")) / F.lit(halflife_days))
-    first = Window.partitionBy("contract")
-    weighted = series.withColumn("w", decay).withColumn("first_day", F.min("day").over(first))
-    # Weight mass of all days from each contract's first day to the last (zero days included).
-    span = (last_day - F.col("first_day") + 1).cast("double")
-    total_w = (F.lit(1.0) - F.pow(F.lit(0.5), span / F.lit(halflife_days))) / (
-        F.lit(1.0) - F.pow(F.lit(0.5), F.lit(1.0 / halflife_days))
-    )
-    out = weighted.groupBy("contract").agg(
-        F.sum(F.coalesce(F.col("calls"), F.lit(0)) * F.col("w")).alias("_c"),
-        F.sum(F.coalesce(F.col("usd_in"), F.lit(0.0)) * F.col("w")).alias("_u"),
-        F.first(total_w).alias("_tw"),
-    )
-    return out.select(
-        "contract",
-        (F.lit(last_day) + 1).cast("long").alias("day"),
-        (F.col("_c") / F.col("_tw")).alias("forecast_calls"),
-        (F.col("_u") / F.col("_tw")).alias("forecast_usd_in"),
+    # USD is known for closed days only, so its series ends with the last of these.
+    last_usd_day = per_day_usd.select(F.max("day")).scalar()
+    half = F.lit(halflife_days)
+
+    def weight(last):
+        return F.when(F.col("day") <= last, F.pow(F.lit(0.5), (last - F.col("day")) / half)).otherwise(0.0)
+
+    def mass(last):
+        """Weights of all days from the contract's first to the last, those without calls included."""
+        span = F.greatest(last - F.min("day") + 1, F.lit(0)).cast("double")
+        return (1 - F.pow(F.lit(0.5), span / half)) / (1 - F.pow(F.lit(0.5), 1 / half))
+
+    out = series.groupBy("contract").agg(
+        (F.sum(F.coalesce("calls", F.lit(0)) * weight(last_day)) / mass(last_day)).alias("forecast_calls"),
+        F.coalesce(F.try_divide(F.sum(F.coalesce("usd_in", F.lit(0.0)) * weight(last_usd_day)), mass(last_usd_day)), F.lit(0.0)).alias("forecast_usd_in"),
     )
+    return out.select("contract", (F.lit(last_day) + 1).cast("long").alias("day"), "forecast_calls", "forecast_usd_in")

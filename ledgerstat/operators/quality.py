@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,14 +89,15 @@ def clean_feeds(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> d
     u_ok = u.where(F.col("timestamp").isNotNull())
     o = outputs.select(*OUTPUT_COLUMNS).distinct()
     o_ok = o.where(F.col("amount") > 0)
-    q_r = r.join(known, "trigger_unit", "left_anti").withColumn("reason", F.lit("missing_trigger_unit")).unionByName(
-        r.where(bad_bounced).withColumn("reason", F.lit("bad_bounced"))
-    ).select(F.col("response_id").cast("string").alias("row_key"), "reason")
-    q_u = u.where(F.col("timestamp").isNull()).select(F.col("unit").alias("row_key"), F.lit("null_timestamp").alias("reason"))
-    q_o = o.where(~(F.col("amount") > 0) | F.col("amount").isNull()).select(_output_key().alias("row_key"), F.lit("bad_amount").alias("reason"))
-    quarantine = (
-        q_r.select(F.lit("responses").alias("table_name"), "row_key", "reason")
-        .unionByName(q_u.select(F.lit("units").alias("table_name"), "row_key", "reason"))
-        .unionByName(q_o.select(F.lit("outputs").alias("table_name"), "row_key", "reason"))
-    )
-    return {"responses": r_ok, "units": u_ok, "outputs": o_ok, "quarantine": quarantine}
+    bad = [
+        ("responses", r.join(known, "trigger_unit", "left_anti"), F.col("response_id").cast("string"), "missing_trigger_unit"),
+        ("responses", r.where(bad_bounced), F.col("response_id").cast("string"), "bad_bounced"),
+        ("units", u.where(F.col("timestamp").isNull()), F.col("unit"), "null_timestamp"),
+        ("outputs", o.where(~(F.col("amount") > 0) | F.col("amount").isNull()), _output_key(), "bad_amount"),
+    ]
+    # The row itself goes along as JSON, so that it can be mended and loaded again.
+    rows = [
+        df.select(F.lit(name).alias("table_name"), key.alias("row_key"), F.lit(reason).alias("reason"), F.to_json(F.struct(*df.columns)).alias("row"))
+        for name, df, key, reason in bad
+    ]
+    return {"responses": r_ok, "units": u_ok, "outputs": o_ok, "quarantine": reduce(DataFrame.unionByName, rows)}

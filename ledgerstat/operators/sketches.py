@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Relative accuracy of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -34,49 +30,17 @@ def approx_amount_quantiles(inbound: DataFrame) -> DataFrame:
     )
 
 
-_SUMMARY = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("seen", T.LongType()),
-])
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Items holding at least ``share`` of the rows, found with Misra-Gries summaries.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Items holding at least ``share`` of the rows, from one mergeable sketch.
 
-    Each task keeps at most ``1 / error`` counters over its rows; the
-    summaries are merged by item and reduced once more. Estimates undercount
-    by at most ``error * N``, so every item with share >= ``share`` is
-    reported, and none below ``share - 2 * error``.
+    The sketch tracks ``tracked`` items whatever the number of rows; counts
+    are off by less than 4 / ``tracked`` of the rows, and items within that
+    distance below ``share`` may appear.
     """
-    capacity = int(round(1 / error))
-
-    # Self-contained so that it is shipped to the Python workers by value.
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for b in batches:
-            seen += len(b)
-            for item, n in b[column].value_counts().items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count; drop what falls to zero.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        rows = [(k, v, 0) for k, v in counters.items()] + [(None, 0, seen)]
-        yield pd.DataFrame(rows, columns=["item", "count", "seen"])
-
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarise, _SUMMARY)
-    merged = parts.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
-    total = merged.where(F.col("item").isNull()).select(F.sum("seen")).scalar()
-    # Merged counters: at most capacity x partitions rows, bounded by the summary size.
-    cut_rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("item")))
-    items = merged.where(F.col("item").isNotNull())
-    ranked = items.withColumn("_r", cut_rank)
-    cut = ranked.where(F.col("_r") == capacity + 1).select(F.max("count")).scalar()
-    reduced = ranked.withColumn("est", F.col("count") - F.coalesce(cut, F.lit(0))).where(F.col("est") > 0)
-    threshold = F.lit(share - error) * total
-    return reduced.where(F.col("est") >= threshold).select(F.col("item").alias(column), F.col("est").alias("est_calls"))
+    margin = 4 / tracked
+    top = F.expr(f"approx_top_k({column}, {int(1 / (share - 2 * margin)) + 1}, {tracked})")
+    found = df.agg(top.alias("top"), F.count("*").alias("n")).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= (share - margin) * F.col("n")).select(F.col("t.item").alias(column), F.col("t.count").alias("est_calls"))
 
 
 def approx_top_contracts(calls: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from ledgerstat.operators.flows import STATS_COLUMNS
 from ledgerstat.operators.legs import distinct_responses
 from ledgerstat.plans.ledger import Ledger
 from ledgerstat.session import cut_lineage, path_exists
-from ledgerstat.settings import HOUR_SECONDS, timeframe_name
+from ledgerstat.settings import DAY_SECONDS, HOUR_SECONDS, timeframe_name
 
 STATS_SCHEMA = T.StructType([
     T.StructField("period", T.LongType()),
@@ -108,7 +108,7 @@ def write_stats(stats: DataFrame, store: str, timeframe) -> None:
         "day", _day_of(F.col("period"), timeframe)
     )
     (
-        stamped.repartition("day")
+        stamped.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -146,50 +146,50 @@ def full_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     return read_stats(spark, store, timeframe)
 
 
+def _day_sums(stats: DataFrame, timeframe) -> DataFrame:
+    """Per day, how many stats rows there are and the sum of their hashes."""
+    day = _day_of(F.col("period"), timeframe).alias("day")
+    return stats.groupBy(day).agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*STATS_COLUMNS).cast("decimal(38,0)")).alias("hashes"))
+
+
 def incremental_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
-    """Bring the stored stats up to date from the stored cursor; return the stored table.
+    """Bring the stored stats up to date with the feeds; return the stored table.
 
-    Touched periods are those of calls above the cursor plus every period
-    after the newest stored one (the one withheld as open last time). Whole
-    days containing them are recomputed from all their legs and replace the
-    stored days; the cursor moves only after the write. A run stopped at any
-    point and started again recomputes the same days and gives the same table.
+    Late calls, units or outputs, new rates and new registrations can all
+    change closed periods, so the days whose rows differ from the stored ones
+    are replaced, and no others. A run that finds nothing new writes nothing.
+    The cursor moves only after the write; a run stopped at any point and
+    started again gives the same table.
     """
     spark = ledger.spark
     ensure_table(spark, stats_path(store, timeframe), STORED_STATS_SCHEMA, "day")
-    cursor = read_cursor(spark, store, timeframe)
-    stored = read_stats(spark, store, timeframe)
-    last_stored = stored.agg(F.max("period")).first()[0]
-
     # Legs are read several times below: materialise them once in shared storage.
-    legs = cut_lineage(ledger.legs).withColumn("period", flows.period_of(F.col("ts"), timeframe))
-    newest = legs.agg(F.max("period")).first()[0]
-    if newest is None:
-        return stored
-    new_ids = legs.where(F.col("response_id") > F.lit(cursor))
-    if last_stored is not None:
-        touched = new_ids.select("period").unionByName(legs.where(F.col("period") > F.lit(last_stored)).select("period"))
-    else:
-        touched = legs.select("period")
-    touched_days = touched.select(_day_of(F.col("period"), timeframe).alias("day")).distinct()
-    day_legs = legs.withColumn("day", _day_of(F.col("period"), timeframe)).join(touched_days, "day", "left_semi")
-    merged = flows.merge_flows(day_legs.drop("period", "day"), timeframe)
-    closed = merged.where(F.col("period") < F.lit(newest))
-    priced = flows.price_at_period_end(
-        closed, ledger.unit_ticks, timeframe, {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
-    ).withColumn("period_start_date", flows.period_start(F.col("period"), timeframe))
-    write_stats(priced.select(*STATS_COLUMNS), store, timeframe)
-    cursor_after = flows.high_water_mark(legs.drop("period"), timeframe).first()["cursor"]
-    write_cursor(spark, store, timeframe, cursor_after)
+    legs = cut_lineage(ledger.legs)
+    fresh = cut_lineage(flows.flow_stats(legs, ledger.unit_ticks, timeframe).select(*STATS_COLUMNS))
+    stored = _day_sums(read_stats(spark, store, timeframe), timeframe)
+    changed = cut_lineage(_day_sums(fresh, timeframe).join(stored, ["day", "rows", "hashes"], "left_anti").select("day"))
+    if changed.limit(1).count():
+        day = _day_of(F.col("period"), timeframe)
+        write_stats(fresh.join(changed, day == changed["day"], "left_semi"), store, timeframe)
+    cursor = flows.high_water_mark(legs, timeframe).first()["cursor"]
+    if cursor != read_cursor(spark, store, timeframe):
+        write_cursor(spark, store, timeframe, cursor)
     return read_stats(spark, store, timeframe)
 
 
+def write_legs(legs: DataFrame, path: str) -> DataFrame:
+    """Store legs by day of their trigger unit; return the stored table."""
+    dated = legs.withColumn("day", F.floor(F.col("ts") / DAY_SECONDS).cast("long"))
+    dated.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    return legs.sparkSession.read.schema(dated.schema).parquet(path).select(*legs.columns)
+
+
 def write_snapshots(snapshots: DataFrame, store: str) -> None:
     """Store snapshot hours, replacing only the hours present in ``snapshots``."""
     (
         snapshots.select(*SNAPSHOT_COLUMNS)
         .withColumn("creation_date", F.current_timestamp())
-        .repartition("period")
+        .hint("rebalance", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
@@ -229,16 +229,26 @@ def backfill_snapshots(ledger: Ledger, store: str, first_hour: int, last_hour: i
 
 
 def refresh_catalog(ledger: Ledger, store: str) -> DataFrame:
-    """Upsert the asset registrations into the stored catalogue."""
+    """Upsert the asset registrations into the stored catalogue.
+
+    Each refresh writes a new version and names it as current last, so a stop
+    at any point leaves the catalogue as it was or as it should be.
+    """
     spark = ledger.spark
-    path = catalog_path(store)
-    current = _read_or_empty(spark, path, CATALOG_SCHEMA)
-    refreshed = assets.refresh_asset_metadata(current, ledger.t.asset_metadata)
-    # Stage the result: the current catalogue is read from the folder being replaced.
-    staged = f"{path}.next"
-    refreshed.coalesce(1).write.mode("overwrite").parquet(staged)
-    spark.read.schema(CATALOG_SCHEMA).parquet(staged).write.mode("overwrite").parquet(path)
-    return spark.read.schema(CATALOG_SCHEMA).parquet(path)
+    current = _current_catalog_version(spark, store)
+    refreshed = assets.refresh_asset_metadata(read_catalog(spark, store), ledger.t.asset_metadata)
+    refreshed.write.mode("overwrite").parquet(f"{catalog_path(store)}/version-{current + 1}")
+    spark.createDataFrame([(current + 1,)], CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(f"{catalog_path(store)}/current")
+    return read_catalog(spark, store)
+
+
+def _current_catalog_version(spark: SparkSession, store: str) -> int:
+    return _read_or_empty(spark, f"{catalog_path(store)}/current", CURSOR_SCHEMA).agg(F.max("cursor")).first()[0] or 0
+
+
+def read_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """The stored asset catalogue; empty before the first refresh."""
+    return _read_or_empty(spark, f"{catalog_path(store)}/version-{_current_catalog_version(spark, store)}", CATALOG_SCHEMA)
 
 
 def startup_catch_up(ledger: Ledger, store: str, now: int) -> DataFrame:
@@ -251,7 +261,6 @@ def startup_catch_up(ledger: Ledger, store: str, now: int) -> DataFrame:
     ensure_table(spark, stats_path(store, "hourly"), STORED_STATS_SCHEMA, "day")
     ensure_table(spark, stats_path(store, "daily"), STORED_STATS_SCHEMA, "day")
     ensure_table(spark, snapshots_path(store), STORED_SNAPSHOT_SCHEMA, "period")
-    ensure_table(spark, catalog_path(store), CATALOG_SCHEMA)
     refresh_catalog(ledger, store)
     incremental_rollup(ledger, store, "hourly")
     incremental_rollup(ledger, store, "daily")

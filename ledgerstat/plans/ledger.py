@@ -59,21 +59,21 @@ class Ledger:
     # Parameter defaults derived from the data.
 
     def clock(self) -> int:
-        """The ledger's own "now": the newest trigger unit time, in epoch seconds."""
-        return int(self.calls.agg(F.max("ts")).first()[0])
+        """The ledger's own "now": the newest trigger unit time, in epoch seconds; 0 without calls."""
+        return int(self.calls.agg(F.max("ts")).first()[0] or 0)
 
     def previous_hour(self) -> int:
         return self.clock() // HOUR_SECONDS - 1
 
     def busiest_contract(self) -> str:
-        """The contract with most calls (ties: smallest address)."""
+        """The contract with most calls (ties: smallest address); empty without calls."""
         row = (
             self.calls.groupBy("contract")
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col("contract").asc())
             .first()
         )
-        return row["contract"]
+        return row["contract"] if row else ""
 
 
 __all__ = ["Ledger", "DEFAULT_FIRST_HOUR", "DEFAULT_LAST_HOUR"]

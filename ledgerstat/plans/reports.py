@@ -104,11 +104,11 @@ def flow_outliers(hourly_stats: DataFrame, sigmas: float = 3.0) -> DataFrame:
         .agg(sum_usd(F.col("usd_amount_in")).alias("usd_amount_in"))
         .where(F.col("usd_amount_in").isNotNull())
     )
-    moments = per.groupBy("address").agg(
-        F.avg("usd_amount_in").alias("mean"), F.stddev_pop("usd_amount_in").alias("stddev")
-    )
-    joined = per.join(moments, "address")
-    return joined.where(F.col("usd_amount_in") > F.col("mean") + F.lit(sigmas) * F.col("stddev")).select(
+    # In whole cents, equal hours have exactly their own mean and no deviation.
+    cents = F.round(F.col("usd_amount_in") * 100)
+    moments = per.groupBy("address").agg((F.avg(cents) / 100).alias("mean"), (F.stddev_pop(cents) / 100).alias("stddev"))
+    above = (F.col("stddev") > 0) & (F.col("usd_amount_in") > F.col("mean") + F.lit(sigmas) * F.col("stddev"))
+    return per.join(moments, "address").where(above).select(
         "period", "address", "usd_amount_in", "mean", "stddev"
     )
 

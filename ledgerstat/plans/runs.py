@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstat.functions.periods import previous_period
 from ledgerstat.operators import assets, balances, flows, graph, models, quality, rates, sketches
 from ledgerstat.plans import api, jobs, reports
 from ledgerstat.plans.ledger import DEFAULT_FIRST_HOUR, DEFAULT_LAST_HOUR, Ledger
@@ -30,6 +31,11 @@ def _ledger(spark: SparkSession, root: str) -> Ledger:
     return Ledger.load(spark, root)
 
 
+def _range(start, end) -> tuple:
+    """The given bounds; a missing one leaves its side open."""
+    return WHOLE_RANGE[0] if start is None else start, WHOLE_RANGE[1] if end is None else end
+
+
 def _legs_dir(direction: str):
     def run(spark, root):
         return _ledger(spark, root).legs.where(F.col("direction") == direction).drop("direction")
@@ -39,7 +45,8 @@ def _legs_dir(direction: str):
 # Legs and flows.
 
 def ledger_legs(spark, root) -> DataFrame:
-    return _ledger(spark, root).legs
+    """Write the legs table and return it as stored."""
+    return jobs.write_legs(_ledger(spark, root).legs, new_work_path(spark, "legs"))
 
 
 inbound_legs = _legs_dir("in")
@@ -220,7 +227,7 @@ def price_coverage(spark, root) -> DataFrame:
 def contract_activity(spark, root, address=None, start=None, end=None, timeframe="hourly", asset=ALL) -> DataFrame:
     ledger = _ledger(spark, root)
     a = ledger.busiest_contract() if address is None else address
-    s, e = WHOLE_RANGE if start is None else (start, end)
+    s, e = _range(start, end)
     return api.contract_activity(ledger.stats(timeframe), ledger.t.asset_metadata, a, s, e, ledger.resolve(asset))
 
 
@@ -237,7 +244,7 @@ def total_tvl(spark, root, start=DEFAULT_FIRST_HOUR, end=DEFAULT_LAST_HOUR, asse
 
 def total_activity(spark, root, start=None, end=None, timeframe="hourly", asset=ALL) -> DataFrame:
     ledger = _ledger(spark, root)
-    s, e = WHOLE_RANGE if start is None else (start, end)
+    s, e = _range(start, end)
     return api.total_activity(ledger.stats(timeframe), ledger.t.asset_metadata, s, e, ledger.resolve(asset))
 
 
@@ -249,14 +256,17 @@ def top_contracts_by_tvl(spark, root, hour=None, asset=ALL) -> DataFrame:
 
 def top_contracts_combined(spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", hour=None, limit=None) -> DataFrame:
     ledger = _ledger(spark, root)
-    s, e = WHOLE_RANGE if start is None else (start, end)
+    s, e = _range(start, end)
     h = ledger.previous_hour() if hour is None else int(hour)
     return api.top_contracts_combined(ledger.stats(timeframe), ledger.snapshot(h), metric, s, e, h, limit)
 
 
-def top_contracts(spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", asset=ALL, limit=None) -> DataFrame:
+def top_contracts(spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", asset=ALL, limit=None, now=None) -> DataFrame:
+    """Without bounds, the period before ``now`` (epoch seconds), by default the time of the newest call."""
     ledger = _ledger(spark, root)
-    s, e = WHOLE_RANGE if start is None else (start, end)
+    if start is None and end is None:
+        start = end = previous_period(timeframe, ledger.clock() if now is None else now)
+    s, e = _range(start, end)
     return api.top_contracts(ledger.stats(timeframe), ledger.t.asset_metadata, metric, s, e, ledger.resolve(asset), limit)
 
 
@@ -286,7 +296,7 @@ def stats_reconciliation(spark, root) -> DataFrame:
 
 
 def contract_net_flow(spark, root, start=None, end=None, timeframe="hourly") -> DataFrame:
-    s, e = WHOLE_RANGE if start is None else (start, end)
+    s, e = _range(start, end)
     return reports.contract_net_flow(_ledger(spark, root).stats(timeframe), s, e)
 
 
@@ -305,7 +315,7 @@ def daily_contract_ranks(spark, root) -> DataFrame:
 
 
 def top_contracts_per_asset(spark, root, start=None, end=None, timeframe="hourly", k=10) -> DataFrame:
-    s, e = WHOLE_RANGE if start is None else (start, end)
+    s, e = _range(start, end)
     return reports.top_contracts_per_asset(_ledger(spark, root).stats(timeframe), s, e, k)
 
 
