@@ -1,7 +1,7 @@
 """Removal of long byte strings that stand more than once anywhere in the corpus.
 
 Every string of ``LENGTH`` bytes belongs to a segment: the consecutive strings
-of a text whose smallest 40-byte gram hash, the anchor, is the same. Anchors
+of a text whose smallest 100-byte gram hash, the anchor, is the same. Anchors
 and the ends of segments depend on content alone, so repeats of a long
 passage fall into equal segments, wherever they stand.
 
@@ -11,7 +11,7 @@ passage fall into equal segments, wherever they stand.
    segment of each is taken apart, and its single strings are compared.
 3. What the repeats cover is cut from each text.
 
-So nearly all of the corpus is handled as one short row for some 80 bytes. No
+So most of the corpus is handled as one short row for some 50 bytes. No
 group is gathered in one task, and equal segments are merged before anything
 is done with their strings.
 """
@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstat.llm.text import table
-from ledgerstat.session import cut_lineage
+from ledgerstat.session import new_work_path
 
 LENGTH = 200
-GRAM = 40
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+GRAM = 100
+#: Odd, so that they have inverses modulo 2**64.
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
 @lru_cache(maxsize=1)
@@ -40,19 +41,19 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers)
 
 
-def gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
+def gram_hashes(data: np.ndarray, gram: int = GRAM, base: int = BASES[0]) -> np.ndarray:
     """A hash of each run of ``gram`` bytes, from differences of one running sum."""
     size = 1 << (len(data) + 1).bit_length()
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * _powers(BASE, size)[:len(data)])])
-    hashes = (sums[gram:] - sums[:-gram]) * _powers(pow(BASE, -1, 1 << 64), size)[:len(sums) - gram]
-    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(BASE)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * _powers(base, size)[:len(data)])])
+    hashes = (sums[gram:] - sums[:-gram]) * _powers(pow(base, -1, 1 << 64), size)[:len(sums) - gram]
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(base)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,6 +79,13 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return least[starts].view(np.int64), starts, ends - starts, np.array(content, np.uint64).view(np.int64), np.array(twice, np.int64)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again: smaller than a checkpoint, and as safe."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, start, n): runs of n string starts whose strings occur more than once; ``texts`` has key and data."""
 
@@ -88,9 +96,10 @@ def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             keys = np.repeat(batch["key"].to_numpy(), [len(p[0]) for p in parts])
             yield pd.DataFrame(dict(zip(("key", "anchor", "start", "n", "content", "twice"), (keys, *columns))))
 
-    every = cut_lineage(texts.mapInPandas(cut, "key long, anchor long, start long, n long, content long, twice long"))
-    kinds = cut_lineage(
-        every.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("twice").alias("twice")))
+    every = stored(texts.mapInPandas(cut, "key long, anchor long, start long, n long, content long, twice long"), "segments")
+    kinds = every.groupBy("anchor", "content").agg(
+        F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("twice").alias("twice"))
+    kinds = stored(kinds, "kinds")
     whole = every.join(kinds.where("times > 1").select("anchor", "content"), ["anchor", "content"]).select("key", "start", "n")
 
     # A segment that has its anchor twice can repeat its own strings, as where a text says one word over and over.
@@ -102,13 +111,13 @@ def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, data, parts in zip(batch["key"], batch["data"], batch["parts"]):
-                for p in parts:
-                    at = range(p["start"], p["start"] + p["n"])
-                    digests = np.array([xxhash.xxh3_128_digest(data[i:i + length]) for i in at], "S16").view(np.int64).reshape(-1, 2)
-                    yield pd.DataFrame({"key": key, "start": at, "open": p["open"], "h": digests[:, 0], "g": digests[:, 1]})
+                at = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in parts])
+                alone = np.repeat([p["open"] for p in parts], [p["n"] for p in parts])
+                h, g = (gram_hashes(np.frombuffer(data, np.uint8), length, base)[at].view(np.int64) for base in BASES)
+                yield pd.DataFrame({"key": key, "start": at, "open": alone, "h": h, "g": g})
 
-    single = cut_lineage(texts.dropDuplicates(["key"]).join(taken, "key").select("key", "data", "parts").mapInPandas(
-        strings, "key long, start long, open boolean, h long, g long"))
+    single = stored(texts.dropDuplicates(["key"]).join(taken, "key").select("key", "data", "parts").mapInPandas(
+        strings, "key long, start long, open boolean, h long, g long"), "strings")
     twice = single.groupBy("h", "g").agg(F.count("*").alias("times")).where("times > 1").select("h", "g")
     return whole.unionByName(single.where("open").join(twice, ["h", "g"]).select("key", "start", F.lit(1).cast("long").alias("n")))
 
