@@ -262,12 +262,14 @@ def top_contracts_combined(spark, root, metric="usd_amount_in", start=None, end=
 
 
 def top_contracts(spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", asset=ALL, limit=None, now=None) -> DataFrame:
-    """Without bounds, the period before ``now`` (epoch seconds), by default the time of the newest call."""
+    """Without bounds, the period before ``now`` (epoch seconds), or the newest closed one when ``now`` isn't given."""
     ledger = _ledger(spark, root)
+    stats = ledger.stats(timeframe)
     if start is None and end is None:
-        start = end = previous_period(timeframe, ledger.clock() if now is None else now)
+        newest = lambda: stats.agg(F.max("period")).first()[0] or 0
+        start = end = newest() if now is None else previous_period(timeframe, now)
     s, e = _range(start, end)
-    return api.top_contracts(ledger.stats(timeframe), ledger.t.asset_metadata, metric, s, e, ledger.resolve(asset), limit)
+    return api.top_contracts(stats, ledger.t.asset_metadata, metric, s, e, ledger.resolve(asset), limit)
 
 
 def top_assets_by_tvl(spark, root, hour=None, limit=None) -> DataFrame:
