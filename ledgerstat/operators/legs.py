@@ -55,6 +55,11 @@ def clean_calls(responses: DataFrame, units: DataFrame) -> DataFrame:
 
 def ledger_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
     """One row per payment leg into ('in') or out of ('out') a called contract."""
+    return addressed_legs(responses, units, outputs).drop("recipient")
+
+
+def addressed_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The legs of :func:`ledger_legs` with ``recipient``, the address each one pays."""
     calls = clean_calls(responses, units)
     owned = calls.select(
         "response_id", "contract", "trigger_address", "bounced", "ts",
@@ -78,7 +83,7 @@ def ledger_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> D
     return joined.select(
         owned["response_id"], owned["direction"], owned["contract"], owned["trigger_address"],
         owned["bounced"], owned["ts"], owned["unit"], outs["message_index"], outs["output_index"],
-        outs["asset"], outs["amount"],
+        outs["asset"], outs["amount"], outs["address"].alias("recipient"),
     )
 
 

@@ -12,6 +12,8 @@ per contract and asset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,3 +182,31 @@ def top_assets_by_volume(hourly_stats: DataFrame, metadata: DataFrame, hour: int
     return enrich(ranked, metadata).select(
         "period", "asset", "total_amount_in", "total_usd_amount_in", "decimals", "symbol", "rank"
     )
+
+
+def leaderboards(stats: dict[str, DataFrame], snapshots: DataFrame, metadata: DataFrame, periods: dict[str, int]) -> DataFrame:
+    """All leaderboards with their default limits, one row per board, metric, timeframe and rank.
+
+    ``stats`` and ``periods`` give the table and the one period for 'hourly'
+    and 'daily'. ``address`` is NULL on boards of assets, ``asset`` on boards of contracts.
+    """
+    hour = periods["hourly"]
+
+    def board(ranked: DataFrame, name: str, metric: str, timeframe: str = "hourly") -> DataFrame:
+        ids = [F.col(c) if name.startswith(kind) else F.lit(None).cast("string")
+               for c, kind in (("address", "top_contracts"), ("asset", "top_assets"))]
+        return ranked.select(
+            F.lit(name).alias("board"), F.lit(metric).alias("metric"), F.lit(timeframe).alias("timeframe"), F.col("rank").cast("int").alias("rank"),
+            ids[0].alias("address"), ids[1].alias("asset"), F.col(metric).cast("double").alias("value"))
+
+    boards = [
+        board(top_contracts_by_tvl(snapshots, metadata, hour), "top_contracts_by_tvl", "usd_balance"),
+        board(top_assets_by_tvl(snapshots, metadata, hour), "top_assets_by_tvl", "total_usd_balance"),
+        board(top_assets_by_volume(stats["hourly"], metadata, hour), "top_assets_by_volume", "total_usd_amount_in"),
+    ]
+    for timeframe, period in periods.items():
+        table = stats[timeframe]
+        boards += [board(top_contracts(table, metadata, m, period, period), "top_contracts", m, timeframe) for m in ACTIVITY_METRICS]
+        boards += [board(top_contracts_combined(table, snapshots, m, period, period, hour), "top_contracts_combined", m, timeframe)
+                   for m in COMBINED_METRICS]
+    return reduce(DataFrame.unionByName, boards)

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerstat.functions.periods import previous_period
 from ledgerstat.operators import assets, flows
 from ledgerstat.operators.balances import SNAPSHOT_COLUMNS
 from ledgerstat.operators.flows import STATS_COLUMNS
 from ledgerstat.operators.legs import distinct_responses
+from ledgerstat.plans import api
 from ledgerstat.plans.ledger import Ledger
 from ledgerstat.session import cut_lineage, path_exists
 from ledgerstat.settings import DAY_SECONDS, HOUR_SECONDS, timeframe_name
@@ -102,23 +104,28 @@ def _day_of(period_col, timeframe):
     return period_col if timeframe_name(timeframe) == "daily" else F.floor(period_col / F.lit(24)).cast("long")
 
 
-def write_stats(stats: DataFrame, store: str, timeframe) -> None:
-    """Store stats rows, replacing the days they cover; each row stamped with its load time."""
+def write_stats(stats: DataFrame, store: str, timeframe, whole: bool = False) -> None:
+    """Store stats rows, replacing the days they cover, or the ``whole`` table; each row stamped with its load time."""
     stamped = stats.select(*STATS_COLUMNS).withColumn("creation_date", F.current_timestamp()).withColumn(
         "day", _day_of(F.col("period"), timeframe)
     )
     (
         stamped.hint("rebalance", "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("day")
         .parquet(stats_path(store, timeframe))
     )
 
 
-def read_stats(spark: SparkSession, store: str, timeframe) -> DataFrame:
-    """The stored stats of a timeframe, with the stats columns only."""
-    return _read_or_empty(spark, stats_path(store, timeframe), STORED_STATS_SCHEMA).select(*STATS_COLUMNS)
+def read_stats(spark: SparkSession, store: str, timeframe, first: int | None = None, last: int | None = None) -> DataFrame:
+    """The stored stats of a timeframe, with the stats columns only; of periods ``first`` to ``last``, reading only their days."""
+    rows = _read_or_empty(spark, stats_path(store, timeframe), STORED_STATS_SCHEMA)
+    if first is not None:
+        rows = rows.where((F.col("day") >= _day_of(F.lit(int(first)), timeframe)) & (F.col("period") >= int(first)))
+    if last is not None:
+        rows = rows.where((F.col("day") <= _day_of(F.lit(int(last)), timeframe)) & (F.col("period") <= int(last)))
+    return rows.select(*STATS_COLUMNS)
 
 
 def read_cursor(spark: SparkSession, store: str, timeframe) -> int:
@@ -177,6 +184,47 @@ def incremental_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     return read_stats(spark, store, timeframe)
 
 
+def _disagreements(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """Keys on which two stats tables differ, with what is wrong with the stored one."""
+    others = F.struct(*[c for c in STATS_COLUMNS if c not in ("period", "address", "asset")])
+    both = stored.select("period", "address", "asset", F.lit(True).alias("is_stored"), others.alias("row")).unionByName(
+        true.select("period", "address", "asset", F.lit(False).alias("is_stored"), others.alias("row")))
+    keys = both.groupBy("period", "address", "asset").agg(
+        F.count_if("is_stored").alias("copies"),
+        F.max(F.when(F.col("is_stored"), F.col("row"))).alias("stored"),
+        F.max(F.when(~F.col("is_stored"), F.col("row"))).alias("true"),
+    )
+    problem = (
+        F.when(F.col("stored").isNull(), "missing").when(F.col("true").isNull(), "surplus")
+        .when((F.col("copies") > 1) | ~F.col("stored").eqNullSafe(F.col("true")), "wrong")
+    )
+    return keys.withColumn("problem", problem).where("problem is not null").select(
+        "period", "address", "asset", "problem",
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("amount_in", "amount_out") for side in ("stored", "true")],
+    )
+
+
+def repair_stats(ledger: Ledger, store: str, timeframe) -> DataFrame:
+    """Correct stored stats that disagree with the ledger; return the rows that did.
+
+    Only days with a fault are written again. If the ledger has nothing at
+    all for such a day, the whole table is replaced. Raises ``RuntimeError``
+    if the corrected table still disagrees.
+    """
+    spark = ledger.spark
+    true = cut_lineage(ledger.stats(timeframe))
+    faults = cut_lineage(_disagreements(read_stats(spark, store, timeframe), true))
+    day = _day_of(F.col("period"), timeframe).alias("day")
+    days = faults.select(day).distinct()
+    if days.limit(1).count():
+        gone = days.join(true.select(day), "day", "left_anti").limit(1).count() > 0
+        rows = true if gone else true.withColumn("day", day).join(days, "day", "left_semi")
+        write_stats(rows, store, timeframe, whole=gone)
+        if _disagreements(read_stats(spark, store, timeframe), true).limit(1).count():
+            raise RuntimeError("the stored stats changed during their repair")
+    return faults
+
+
 def write_legs(legs: DataFrame, path: str) -> DataFrame:
     """Store legs by day of their trigger unit; return the stored table."""
     dated = legs.withColumn("day", F.floor(F.col("ts") / DAY_SECONDS).cast("long"))
@@ -197,8 +245,12 @@ def write_snapshots(snapshots: DataFrame, store: str) -> None:
     )
 
 
-def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
-    return _read_or_empty(spark, snapshots_path(store), STORED_SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
+def read_snapshots(spark: SparkSession, store: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """The stored snapshots, or those of hours ``first`` to ``last``."""
+    rows = _read_or_empty(spark, snapshots_path(store), STORED_SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
+    if first is not None:
+        rows = rows.where(F.col("period") >= int(first))
+    return rows if last is None else rows.where(F.col("period") <= int(last))
 
 
 def last_snapshot_hour(spark: SparkSession, store: str) -> int:
@@ -289,6 +341,21 @@ def read_stats_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATS_SCHEMA).option("timeZone", "UTC").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").json(path)
 
 
+def publish_leaderboards(spark: SparkSession, store: str, metadata: DataFrame, now: float, path: str) -> DataFrame:
+    """Write all leaderboards of the hour and day before ``now`` as JSON lines; return them as written.
+
+    They are answered from the stored stats and snapshots; only the
+    partitions of that hour and day are read.
+    """
+    hour, day = previous_period("hourly", now), previous_period("daily", now)
+    boards = api.leaderboards(
+        {"hourly": read_stats(spark, store, "hourly", hour, hour), "daily": read_stats(spark, store, "daily", day, day)},
+        read_snapshots(spark, store, hour, hour), metadata, {"hourly": hour, "daily": day},
+    )
+    boards.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(boards.schema).json(path)
+
+
 def responses_since(responses: DataFrame, cursor: int = 0) -> DataFrame:
     """Responses with id strictly above ``cursor``, repeated rows once; nothing else filters them."""
     cols = ["response_id", "contract", "trigger_address", "trigger_unit", "response_unit", "bounced", "response", "creation_date"]

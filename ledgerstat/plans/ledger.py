@@ -36,6 +36,10 @@ class Ledger:
     def legs(self) -> DataFrame:
         return legs.ledger_legs(self.t.responses, self.t.units, self.t.outputs)
 
+    @cached_property
+    def addressed_legs(self) -> DataFrame:
+        return legs.addressed_legs(self.t.responses, self.t.units, self.t.outputs)
+
     @cached_property
     def unit_ticks(self) -> DataFrame:
         return rates.unit_rate_ticks(self.t.rates, self.t.asset_metadata)

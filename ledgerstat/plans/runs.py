@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstat.functions.periods import previous_period
-from ledgerstat.operators import assets, balances, flows, graph, models, quality, rates, sketches
-from ledgerstat.plans import api, jobs, reports
+from ledgerstat.operators import assets, balances, flows, graph, models, quality, rates, sketches, swaps, tracing
+from ledgerstat.plans import api, callers, jobs, reports
 from ledgerstat.plans.ledger import DEFAULT_FIRST_HOUR, DEFAULT_LAST_HOUR, Ledger
 from ledgerstat.session import new_work_path, path_exists
 from ledgerstat.settings import ALL
@@ -25,6 +25,8 @@ from ledgerstat.streaming import ledger_stream
 WHOLE_RANGE = (0, 2**62)
 # Calls before this instant (2024-04-22 UTC) train the bounce model.
 BOUNCE_SPLIT_TS = 1713744000
+# 2024-04-30 15:00 UTC.
+LEADERBOARD_TIME = 1714489200
 
 
 def _ledger(spark: SparkSession, root: str) -> Ledger:
@@ -284,6 +286,18 @@ def top_assets_by_volume(spark, root, hour=None, limit=None) -> DataFrame:
     return api.top_assets_by_volume(ledger.stats("hourly"), ledger.t.asset_metadata, h, limit)
 
 
+def publish_leaderboards(spark, root, now=LEADERBOARD_TIME, store=None) -> DataFrame:
+    """All leaderboards of the hour and day before ``now``; without a ``store``, its tables are made first."""
+    ledger = _ledger(spark, root)
+    if store is None:
+        store = new_work_path(spark, "store")
+        ledger.legs = jobs.write_legs(ledger.legs, f"{store}/legs")
+        for timeframe in ("hourly", "daily"):
+            jobs.write_stats(ledger.stats(timeframe), store, timeframe)
+        jobs.write_snapshots(ledger.snapshot(previous_period("hourly", now)), store)
+    return jobs.publish_leaderboards(spark, store, ledger.t.asset_metadata, now, new_work_path(spark, "leaderboards"))
+
+
 # Reports.
 
 def late_responses(spark, root) -> DataFrame:
@@ -370,6 +384,40 @@ def response_latency(spark, root) -> DataFrame:
     return reports.response_latency(t.responses, t.units)
 
 
+def bounce_reasons(spark, root) -> DataFrame:
+    t = _ledger(spark, root).t
+    return callers.bounce_reasons(t.responses, t.units)
+
+
+def contract_daily_retention(spark, root) -> DataFrame:
+    return callers.contract_daily_retention(_ledger(spark, root).calls)
+
+
+def caller_asset_mix(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return callers.caller_asset_mix(ledger.legs, ledger.unit_ticks)
+
+
+def caller_profit(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return callers.caller_profit(ledger.calls, ledger.addressed_legs, ledger.unit_ticks)
+
+
+def swap_implied_prices(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return swaps.swap_implied_prices(ledger.addressed_legs, ledger.unit_ticks)
+
+
+def trace_funds(spark, root, source=None, start=0) -> DataFrame:
+    """Without a source, money is followed from the contract with most responses."""
+    t = _ledger(spark, root).t
+    if source is None:
+        calls = t.responses.select("response_id", "contract").distinct().groupBy("contract").count()
+        busiest = calls.orderBy(F.desc("count"), "contract").first()
+        source = busiest["contract"] if busiest else ""
+    return tracing.trace_funds(t.responses, t.units, t.outputs, source, start)
+
+
 def trigger_chains(spark, root) -> DataFrame:
     return graph.trigger_chains(_ledger(spark, root).t.responses)
 
@@ -402,7 +450,6 @@ def activity_forecast(spark, root) -> DataFrame:
 
 
 
-
 # Streams. Each reads the feed files as streams, processes everything
 # available (``availableNow``) and returns the table it appended to.
 

@@ -22,7 +22,7 @@ def duck(folder):
 
 def norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}") if abs(v) < 1 else round(v, 6)
     if hasattr(v, "timestamp"):
         return int(v.timestamp())
     return v
@@ -69,7 +69,8 @@ def test_control_totals_are_consistent(spark, data_dir):
 
 
 
-SIMPLE = ["inflow", "outflow", "bounce_rates", "daily_active_callers", "price_coverage", "rate_intervals", "asset_catalog"]
+SIMPLE = ["inflow", "outflow", "bounce_rates", "daily_active_callers", "price_coverage", "rate_intervals", "asset_catalog",
+          "bounce_reasons", "contract_daily_retention", "caller_asset_mix", "caller_profit", "swap_implied_prices"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
