@@ -2,6 +2,7 @@
 
 Storage layout under a store folder (in the cluster's shared storage):
 
+* ``legs``: payment legs, Parquet partitioned by ``day``, where a job stores them.
 * ``stats_hourly`` and ``stats_daily``: Parquet partitioned by ``day``; a
   rerun replaces whole days (dynamic partition overwrite), so writes are
   idempotent and a crash between write and cursor update only repeats work.
@@ -69,6 +70,10 @@ def stats_path(store: str, timeframe) -> str:
     return f"{store.rstrip('/')}/stats_{timeframe_name(timeframe)}"
 
 
+def legs_path(store: str) -> str:
+    return f"{store.rstrip('/')}/legs"
+
+
 def snapshots_path(store: str) -> str:
     return f"{store.rstrip('/')}/balances_hourly"
 

@@ -291,7 +291,7 @@ def publish_leaderboards(spark, root, now=LEADERBOARD_TIME, store=None) -> DataF
     ledger = _ledger(spark, root)
     if store is None:
         store = new_work_path(spark, "store")
-        ledger.legs = jobs.write_legs(ledger.legs, f"{store}/legs")
+        ledger.legs = jobs.write_legs(ledger.legs, jobs.legs_path(store))
         for timeframe in ("hourly", "daily"):
             jobs.write_stats(ledger.stats(timeframe), store, timeframe)
         jobs.write_snapshots(ledger.snapshot(previous_period("hourly", now)), store)
