@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import SPACE_CHARS, Packed, ascii_lower, table
+from ledgerstat.llm.text import SPACE_CHARS, Packed, ascii_lower, stored, table
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -44,6 +44,8 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int,
         .where(F.char_length("key") >= min_chars).select("doc_id", _hash(F.col("key")).alias("hash"))
     )
     shared = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+    # Read from storage, this side has no aggregate below the join, so Spark can split the partition of a line on every page.
+    shared = stored(shared.select("hash", "keeper"), "shared-lines")
     return (
         lines.distinct().join(shared, "hash").where("doc_id <> keeper")
         .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))

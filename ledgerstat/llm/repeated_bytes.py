@@ -27,8 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import table
-from ledgerstat.session import new_work_path
+from ledgerstat.llm.text import stored, table
 
 LENGTH = 200
 GRAM = 100
@@ -79,13 +78,6 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return least[starts].view(np.int64), starts, ends - starts, np.array(content, np.uint64).view(np.int64), np.array(twice, np.int64)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again: smaller than a checkpoint, and as safe."""
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, start, n): runs of n string starts whose strings occur more than once; ``texts`` has key and data."""
 
