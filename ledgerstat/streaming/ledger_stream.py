@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstat.functions.money import sum_usd
@@ -30,9 +31,8 @@ from ledgerstat.operators import balances, flows
 from ledgerstat.operators.legs import CALL_COLUMNS, LEG_COLUMNS, OUTPUT_COLUMNS
 from ledgerstat.operators.ranking import rank_within
 from ledgerstat.operators.rates import price_at_period_end
-from ledgerstat.session import path_exists
 from ledgerstat.sources.ledger import FEED_SCHEMAS, read_feed_stream
-from ledgerstat.settings import HOUR_SECONDS, period_seconds, timeframe_name
+from ledgerstat.settings import HOUR_SECONDS, period_seconds
 
 LEGS_SCHEMA = "response_id bigint, direction string, contract string, trigger_address string, bounced int, ts bigint, unit string, message_index int, output_index int, asset string, amount bigint"
 
@@ -182,25 +182,29 @@ def start_snapshot_stream(
 
     The feed arrives in time order, so when the newest update time minus the
     delay reaches ``H * 3600``, every update at or before H's start is in the
-    log. Hours already written are never rewritten.
+    log. Each batch writes the hours between the last update of the batches
+    before it and its own, so a batch repeated after a stop writes the same
+    hours again, and no others are ever rewritten.
     """
     updates = read_feed_stream(spark, updates_path, "balance_updates")
+    logged = T.StructType([*FEED_SCHEMAS["balance_updates"].fields, T.StructField("batch", T.LongType())])
+
+    def last_hour(seconds: int) -> int:
+        return (int(seconds) - int(delay_seconds)) // HOUR_SECONDS
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # One folder per batch id: a replayed batch overwrites its own rows.
         batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-        log = spark.read.schema(FEED_SCHEMAS["balance_updates"]).parquet(f"{log_path}/*")
-        newest = log.agg(F.max(F.unix_seconds(F.col("updated_at")))).first()[0]
+        log = spark.read.schema(logged).parquet(log_path)
+        at = F.unix_seconds(F.col("updated_at"))
+        before, newest = log.agg(F.max(F.when(F.col("batch") < batch_id, at)), F.max(at)).first()
         if newest is None:
             return
-        upto = (int(newest) - int(delay_seconds)) // HOUR_SECONDS
-        done = None
-        if path_exists(spark, snapshots_path):
-            done = spark.read.parquet(snapshots_path).agg(F.max("period")).first()[0]
-        start = first_hour if done is None else max(first_hour, int(done) + 1)
+        start = first_hour if before is None else max(first_hour, last_hour(before) + 1)
+        upto = last_hour(newest)
         if upto < start:
             return
-        snaps = balances.snapshot_history(log, definitions, unit_ticks, start, upto)
+        snaps = balances.snapshot_history(log.drop("batch"), definitions, unit_ticks, start, upto)
         _overwrite_periods(snaps.withColumn("creation_date", F.current_timestamp()), snapshots_path)
 
     return (
@@ -211,10 +215,6 @@ def start_snapshot_stream(
     )
 
 
-def stream_name(timeframe) -> str:
-    return f"stats_{timeframe_name(timeframe)}"
-
-
 def start_feed_log(spark: SparkSession, feed_path: str, name: str, log_path: str, checkpoint: str) -> StreamingQuery:
     """Append a feed's new files to an exactly-once log table (file sink commit protocol)."""
     return (

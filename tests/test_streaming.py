@@ -2,11 +2,16 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerstat.plans import runs
 from ledgerstat.plans.ledger import Ledger
+from ledgerstat.streaming import ledger_stream
+from tests.ledger_fixture import H, tables, ts
 
 
 def keyed(df, cols):
@@ -69,3 +74,30 @@ def test_stream_validate_equals_batch(spark, data_dir):
     expected = validate_ledger(t.responses, t.units, t.outputs)
     cols = ["table_name", "row_key", "reason"]
     assert keyed(got, cols) == keyed(expected, cols)
+
+
+def test_snapshot_stream_completes_hours_that_a_stop_left_out(spark, scratch_dir, monkeypatch):
+    t, last = tables(spark), H + 4
+    later = spark.createDataFrame([("C", "base", 5, ts(last * 3600 + 10))], t.balance_updates.schema)
+    ledger = Ledger(spark, replace(t, balance_updates=t.balance_updates.unionByName(later)))
+    ledger.t.balance_updates.write.parquet(f"{scratch_dir}/feed")
+    write = ledger_stream._overwrite_periods
+
+    def stopped(rows, path, partition="period"):
+        write(rows.where(F.col("period") == last), path, partition)
+        raise RuntimeError("stopped after writing only the last hour")
+
+    def run():
+        ledger_stream.start_snapshot_stream(
+            spark, f"{scratch_dir}/feed", ledger.t.asset_definitions, ledger.unit_ticks, f"{scratch_dir}/log",
+            f"{scratch_dir}/snapshots", f"{scratch_dir}/checkpoint", last - 3, 0).awaitTermination()
+
+    monkeypatch.setattr(ledger_stream, "_overwrite_periods", stopped)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(ledger_stream, "_overwrite_periods", write)
+    run()
+    columns = ["period", "address", "asset", "balance", "usd_balance"]
+    stored = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/snapshots").select(columns).collect()}
+    assert stored == {tuple(r) for r in ledger.snapshots(last - 3, last).select(columns).collect()}
+    assert len({r[0] for r in stored}) > 1
