@@ -224,66 +224,101 @@ def price_coverage(spark, root) -> DataFrame:
     return reports.price_coverage(_ledger(spark, root).stats("hourly"))
 
 
-# Public queries.
+# Public queries, answered from stored tables. Without a ``store``, the rows a
+# query asks for are first made from the feeds and stored in a fresh folder.
 
-def contract_activity(spark, root, address=None, start=None, end=None, timeframe="hourly", asset=ALL) -> DataFrame:
+def _with_stats(ledger, timeframe, store, address=None) -> str:
+    """The store to read stats from."""
+    if store is None:
+        store = new_work_path(ledger.spark, "store")
+        rows = ledger.stats(timeframe)
+        jobs.write_stats(rows if address is None else rows.where(F.col("address") == F.lit(address)), store, timeframe)
+    return store
+
+
+def _stats(ledger, timeframe, store, start=None, end=None, address=None) -> DataFrame:
+    """Stored stats of the periods ``start`` to ``end``; only their days are read."""
+    return jobs.read_stats(ledger.spark, _with_stats(ledger, timeframe, store, address), timeframe, start, end)
+
+
+def _snapshots(ledger, store, first, last, address=None) -> DataFrame:
+    """Stored snapshots of the hours ``first`` to ``last``; no others are read."""
+    if store is None:
+        store = new_work_path(ledger.spark, "store")
+        rows = ledger.snapshot(first) if first == last else ledger.snapshots(first, last)
+        jobs.write_snapshots(rows if address is None else rows.where(F.col("address") == F.lit(address)), store)
+    return jobs.read_snapshots(ledger.spark, store, first, last)
+
+
+def _hour(ledger, hour, now) -> int:
+    """``hour`` itself, or the hour before ``now`` (epoch seconds), by default the ledger's own clock."""
+    if hour is not None:
+        return int(hour)
+    return ledger.previous_hour() if now is None else previous_period("hourly", now)
+
+
+def contract_activity(spark, root, address=None, start=None, end=None, timeframe="hourly", asset=ALL, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
     a = ledger.busiest_contract() if address is None else address
-    s, e = _range(start, end)
-    return api.contract_activity(ledger.stats(timeframe), ledger.t.asset_metadata, a, s, e, ledger.resolve(asset))
+    stats = _stats(ledger, timeframe, store, start, end, a)
+    return api.contract_activity(stats, ledger.t.asset_metadata, a, *_range(start, end), ledger.resolve(asset))
 
 
-def contract_tvl(spark, root, address=None, start=DEFAULT_FIRST_HOUR, end=DEFAULT_LAST_HOUR, asset=ALL) -> DataFrame:
+def contract_tvl(spark, root, address=None, start=DEFAULT_FIRST_HOUR, end=DEFAULT_LAST_HOUR, asset=ALL, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
     a = ledger.busiest_contract() if address is None else address
-    return api.contract_tvl(ledger.snapshots(start, end), ledger.t.asset_metadata, a, start, end, ledger.resolve(asset))
+    return api.contract_tvl(_snapshots(ledger, store, start, end, a), ledger.t.asset_metadata, a, start, end, ledger.resolve(asset))
 
 
-def total_tvl(spark, root, start=DEFAULT_FIRST_HOUR, end=DEFAULT_LAST_HOUR, asset=ALL) -> DataFrame:
+def total_tvl(spark, root, start=DEFAULT_FIRST_HOUR, end=DEFAULT_LAST_HOUR, asset=ALL, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
-    return api.total_tvl(ledger.snapshots(start, end), ledger.t.asset_metadata, start, end, ledger.resolve(asset))
+    return api.total_tvl(_snapshots(ledger, store, start, end), ledger.t.asset_metadata, start, end, ledger.resolve(asset))
 
 
-def total_activity(spark, root, start=None, end=None, timeframe="hourly", asset=ALL) -> DataFrame:
+def total_activity(spark, root, start=None, end=None, timeframe="hourly", asset=ALL, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
-    s, e = _range(start, end)
-    return api.total_activity(ledger.stats(timeframe), ledger.t.asset_metadata, s, e, ledger.resolve(asset))
+    stats = _stats(ledger, timeframe, store, start, end)
+    return api.total_activity(stats, ledger.t.asset_metadata, *_range(start, end), ledger.resolve(asset))
 
 
-def top_contracts_by_tvl(spark, root, hour=None, asset=ALL) -> DataFrame:
+def top_contracts_by_tvl(spark, root, hour=None, asset=ALL, now=None, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
-    h = ledger.previous_hour() if hour is None else int(hour)
-    return api.top_contracts_by_tvl(ledger.snapshot(h), ledger.t.asset_metadata, h, ledger.resolve(asset))
+    h = _hour(ledger, hour, now)
+    return api.top_contracts_by_tvl(_snapshots(ledger, store, h, h), ledger.t.asset_metadata, h, ledger.resolve(asset))
 
 
-def top_contracts_combined(spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", hour=None, limit=None) -> DataFrame:
+def top_contracts_combined(
+    spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", hour=None, limit=None, now=None, store=None,
+) -> DataFrame:
     ledger = _ledger(spark, root)
-    s, e = _range(start, end)
-    h = ledger.previous_hour() if hour is None else int(hour)
-    return api.top_contracts_combined(ledger.stats(timeframe), ledger.snapshot(h), metric, s, e, h, limit)
+    h = _hour(ledger, hour, now)
+    stats, snapshots = _stats(ledger, timeframe, store, start, end), _snapshots(ledger, store, h, h)
+    return api.top_contracts_combined(stats, snapshots, metric, *_range(start, end), h, limit)
 
 
-def top_contracts(spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", asset=ALL, limit=None, now=None) -> DataFrame:
+def top_contracts(
+    spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", asset=ALL, limit=None, now=None, store=None,
+) -> DataFrame:
     """Without bounds, the period before ``now`` (epoch seconds), or the newest closed one when ``now`` isn't given."""
     ledger = _ledger(spark, root)
-    stats = ledger.stats(timeframe)
+    store = _with_stats(ledger, timeframe, store)
     if start is None and end is None:
-        newest = lambda: stats.agg(F.max("period")).first()[0] or 0
+        newest = lambda: jobs.read_stats(spark, store, timeframe).agg(F.max("period")).first()[0] or 0
         start = end = newest() if now is None else previous_period(timeframe, now)
-    s, e = _range(start, end)
-    return api.top_contracts(stats, ledger.t.asset_metadata, metric, s, e, ledger.resolve(asset), limit)
+    stats = jobs.read_stats(spark, store, timeframe, start, end)
+    return api.top_contracts(stats, ledger.t.asset_metadata, metric, *_range(start, end), ledger.resolve(asset), limit)
 
 
-def top_assets_by_tvl(spark, root, hour=None, limit=None) -> DataFrame:
+def top_assets_by_tvl(spark, root, hour=None, limit=None, now=None, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
-    h = ledger.previous_hour() if hour is None else int(hour)
-    return api.top_assets_by_tvl(ledger.snapshot(h), ledger.t.asset_metadata, h, limit)
+    h = _hour(ledger, hour, now)
+    return api.top_assets_by_tvl(_snapshots(ledger, store, h, h), ledger.t.asset_metadata, h, limit)
 
 
-def top_assets_by_volume(spark, root, hour=None, limit=None) -> DataFrame:
+def top_assets_by_volume(spark, root, hour=None, limit=None, now=None, store=None) -> DataFrame:
     ledger = _ledger(spark, root)
-    h = ledger.previous_hour() if hour is None else int(hour)
-    return api.top_assets_by_volume(ledger.stats("hourly"), ledger.t.asset_metadata, h, limit)
+    h = _hour(ledger, hour, now)
+    return api.top_assets_by_volume(_stats(ledger, "hourly", store, h, h), ledger.t.asset_metadata, h, limit)
 
 
 def publish_leaderboards(spark, root, now=LEADERBOARD_TIME, store=None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstat.operators.tracing import payments, trace_funds
-from ledgerstat.plans import api, jobs
+from ledgerstat.plans import api, jobs, runs
 from ledgerstat.plans.ledger import Ledger
 from ledgerstat.sources.ledger import LedgerTables
 from tests.ledger_fixture import H, tables
@@ -82,3 +82,50 @@ def test_stored_reads_prune_partitions(spark, scratch_dir):
     jobs.full_rollup(ledger, scratch_dir, "hourly")
     plan = jobs.read_stats(spark, scratch_dir, "hourly", H, H)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def scans(df):
+    """The file scans of the plan, with their filters and columns."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in text.splitlines() if "FileScan parquet" in line]
+
+
+@pytest.fixture
+def long_plans(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_public_queries_read_only_the_stored_partitions_they_need(spark, data_dir, long_plans):
+    root = str(data_dir / "sf0.001")
+    ledger = Ledger.load(spark, root)
+    contract, hour = ledger.busiest_contract(), ledger.previous_hour()
+    by_day = {
+        "contract_activity": runs.contract_activity(spark, root, contract, hour - 48, hour),
+        "total_activity": runs.total_activity(spark, root, hour - 48, hour),
+        "top_contracts": runs.top_contracts(spark, root),
+        "top_assets_by_volume": runs.top_assets_by_volume(spark, root),
+    }
+    by_hour = {
+        "contract_tvl": runs.contract_tvl(spark, root, contract, hour - 3, hour),
+        "total_tvl": runs.total_tvl(spark, root, hour - 3, hour),
+        "top_assets_by_tvl": runs.top_assets_by_tvl(spark, root),
+    }
+    for queries, column in ((by_day, "day"), (by_hour, "period")):
+        for name, df in queries.items():
+            assert any(f"PartitionFilters: [isnotnull({column}" in s for s in scans(df)), name
+            assert not any("unit" in s.split("ReadSchema")[-1] for s in scans(df)), name
+    for name in ("contract_activity", "contract_tvl"):
+        assert any("EqualTo(address" in s for s in scans((by_day | by_hour)[name])), name
+
+
+def test_a_given_store_answers_like_the_feeds(spark, data_dir, scratch_dir):
+    root = str(data_dir / "sf0.001")
+    ledger = Ledger.load(spark, root)
+    now = (ledger.previous_hour() + 1) * 3600
+    jobs.full_rollup(ledger, scratch_dir, "hourly")
+    jobs.write_snapshots(ledger.snapshot(ledger.previous_hour()), scratch_dir)
+    for query in (runs.top_contracts_combined, runs.top_contracts, runs.top_assets_by_tvl, runs.top_contracts_by_tvl, runs.top_assets_by_volume):
+        stored = query(spark, root, now=now, store=scratch_dir).collect()
+        assert stored == query(spark, root, now=now).collect(), query.__name__
