@@ -1,11 +1,14 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers, and terms that give them away.
 
-Patterns find the protected values. A term that keeps turning up next to one
-value tells who or what is meant even after the value itself is gone. How
-much it tells is measured over the corpus: the pointwise mutual information of
-term and value as a share of the value's information content, 1 if the term
-never stands anywhere else. Terms above ``GENERALISE`` are replaced by a
-general word, those above ``REMOVE`` are removed, wherever they stand.
+Patterns find the protected values. A term that turns up next to one value, or
+next to values of one kind, tells who or what is meant even after the value
+itself is gone. How much it tells is measured over the corpus: the pointwise
+mutual information of term and value (or kind) as a share of the information
+content of the latter, 1 if the term surely never stands anywhere else. The
+share of a term's places that are next to the value is taken at its lower
+confidence bound, so a term seen once counts, but for less than one seen
+often. Terms above ``GENERALISE`` are replaced by a general word, those above
+``REMOVE`` are removed, wherever they stand.
 
 Surroundings are compared by hash, so copies of a passage count once. All
 work is column expressions; texts are not shuffled.
@@ -13,6 +16,8 @@ work is column expressions; texts are not shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +39,13 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 #: Characters on each side of a value in which terms are looked for, and the least length of a term.
 NEARBY_CHARS = 60
 MIN_TERM_CHARS = 3
-#: Different surroundings in which a term must stand next to a value to say anything about it.
-MIN_CONTEXTS = 5
+#: Standard errors of the lower confidence bound: one-sided, 90%.
+CONFIDENCE = 1.2816
 GENERALISE, REMOVE = 0.8, 0.95
-#: Terms looked up in all texts are broadcast up to this many (some 10 MB), joined by key beyond.
-BROADCAST_TERMS = 100_000
+#: Terms that are broadcast at a time (some 50 MB) to be looked up in all texts.
+TERM_BLOCK = 500_000
+#: Relative error of the first, rough count of a term's places. Terms are given up only if half of it is too many.
+ROUGH = 0.2
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -91,56 +98,91 @@ def _terms(text: Column) -> Column:
     return F.split(text, NOT_WORD, -1)
 
 
-def telling_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(term, disclosure): terms that tell of a protected value, by their most telling relation.
+def _place(words: Column, at: Column) -> Column:
+    """A hash of the words around the one at ``at``, itself included."""
+    return F.xxhash64(F.slice(words, F.greatest(at - 4, F.lit(1)), F.lit(12)))
+
+
+def _near(text: Column, words: Column, span: Column) -> Column:
+    """(kind, value, context, terms) of a value found: a hash of the text around it, and the whole words there with their places."""
+    # One character more than needed tells whether the outermost word is cut.
+    before = F.substring(text, F.greatest(span["start"] - NEARBY_CHARS, F.lit(1)), F.least(span["start"], F.lit(NEARBY_CHARS + 1)))
+    after = F.substring(text, span["end"] + 1, F.lit(NEARBY_CHARS + 1))
+    whole = lambda side: F.greatest(F.lit(0), F.size(_terms(side)) - 1 - (F.char_length(side) > NEARBY_CHARS).cast("int"))
+    first = F.size(_terms(F.substring(text, F.lit(1), span["start"]))) - 1
+    behind = first + F.size(_terms(span["value"]))
+    listed = lambda start, n: F.transform(F.slice(words, start + 1, n), lambda w, i: F.struct(w.alias("term"), _place(words, start + i).alias("place")))
+    terms = F.concat(listed(first - whole(before), whole(before)), listed(behind, whole(after)))
+    return F.struct(
+        span["kind"].alias("kind"), span["value"].alias("value"), F.xxhash64(before, after).alias("context"),
+        F.filter(terms, lambda t: F.char_length(t["term"]) >= MIN_TERM_CHARS).alias("terms"))
+
+
+def _relations(near: DataFrame, of: str) -> DataFrame:
+    """(term, together, contexts): places a term shares with one value or kind, and the surroundings that has in all.
+
+    Of relations with equally many places, only the most telling one is listed.
+    """
+    contexts = near.groupBy(of).agg(F.count_distinct("context").alias("contexts"))
+    pairs = near.select(of, F.explode("terms").alias("t")).groupBy(of, "t.term").agg(F.count_distinct("t.place").alias("together"))
+    return pairs.join(F.broadcast(contexts) if of == "kind" else contexts, of).groupBy("term", "together").agg(F.min("contexts").alias("contexts"))
+
+
+def _disclosure(everywhere: Column, documents: int) -> Column:
+    """PMI(term, value) / IC(value) = 1 + log P(value | term) / IC(value), with the lower end of Wilson's interval for P."""
+    share, spread = F.col("together") / everywhere, CONFIDENCE**2 / everywhere
+    error = CONFIDENCE * F.sqrt(share * (1 - share) / everywhere + spread / everywhere / 4)
+    content = F.log(F.greatest(F.lit(2.0), (documents + 1) / F.col("contexts")))
+    return 1 + F.log((share + spread / 2 - error) / (1 + spread)) / content
+
+
+def _found_in(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``terms`` joined with every place in ``docs`` where they stand, as word number ``at``."""
+    blocks = 1 + terms.count() // TERM_BLOCK
+    block = lambda k: F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k))
+    words = docs.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
+    return reduce(DataFrame.unionByName, [words.join(block(k), "term") for k in range(blocks)])
+
+
+def telling_terms(docs: DataFrame, near: DataFrame, documents: int) -> DataFrame:
+    """(term, disclosure): terms that tell of a protected value or kind, by their most telling relation.
 
-    ``near`` has a row for each value found: ``value``, and the texts ``before`` and ``after`` it.
+    ``docs`` has ``documents`` rows with an array of ``words``; ``near`` has a row for each value found, as from ``_near``.
     """
-    around = F.concat(_terms(F.col("before")), _terms(F.col("after")))
-    context = F.xxhash64("before", "after")
-    pairs = near.select("value", context.alias("context"), F.explode_outer(F.array_distinct(around)).alias("term")).where(F.char_length("term") >= MIN_TERM_CHARS)
-    together = pairs.groupBy("value", "term").agg(F.count_distinct("context").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    together = cut_lineage(together)
-    known = together.select("term").distinct()
-    if known.count() <= BROADCAST_TERMS:
-        known = F.broadcast(known)
-    words = docs.select("words", F.posexplode_outer("words").alias("at", "term")).join(known, "term")
-    surrounding = F.xxhash64(F.slice("words", F.greatest(F.col("at") - 4, F.lit(1)), F.lit(12)))
-    seen = words.select("term", surrounding.alias("context")).groupBy("term").agg(F.count_distinct("context").alias("everywhere"))
-    values = near.groupBy("value").agg(F.count_distinct(context).alias("contexts"))
-    total = docs.select("doc_id").agg(F.count("*").alias("documents"))
-    # PMI(term, value) / IC(value) = 1 + log P(value | term) / IC(value)
-    chance = F.least(F.lit(1.0), F.col("together") / F.greatest("everywhere", "together"))
-    content = F.log(F.greatest(F.lit(2.0), (F.col("documents") + 1) / F.col("contexts")))
-    related = together.join(seen, "term").join(values, "value").join(F.broadcast(total))
-    return related.groupBy("term").agg(F.max(1 + F.log(chance) / content).alias("disclosure")).where(F.col("disclosure") > GENERALISE)
+    related = cut_lineage(_relations(near, "value").unionByName(_relations(near, "kind")))
+    place = _place(F.col("words"), F.col("at")).alias("place")
+    # Common words stand next to values too. A count that needs no shuffle of places rules them out.
+    words = docs.select("words", F.posexplode_outer("words").alias("at", "term")).where(F.char_length("term") >= MIN_TERM_CHARS)
+    rough = words.select("term", place).groupBy("term").agg(F.approx_count_distinct("place", ROUGH).alias("rough"))
+    at_least = F.greatest(F.col("together"), F.col("rough") / 2)
+    possible = related.join(rough, "term").where(_disclosure(at_least, documents) > GENERALISE).select("term").distinct()
+    seen = _found_in(docs, cut_lineage(possible)).select("term", place).groupBy("term").agg(F.count_distinct("place").alias("everywhere"))
+    disclosure = F.max(_disclosure(F.col("everywhere"), documents)).alias("disclosure")
+    return related.join(seen, "term").groupBy("term").agg(disclosure).where(F.col("disclosure") > GENERALISE)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, spans) for every row of ``docs``.
 
     ``spans`` is an array of (kind, start, end, value): protected values by
-    kind and place, then telling terms, of kind ``general`` or ``removed``.
+    kind and place, then telling terms outside them, of kind ``general`` or ``removed``.
     NULL texts count as empty. Of rows repeating an id, each has the values of
     its own text, and the terms of all.
     """
     found = protected_values(docs, id_col, text_col)
-    before = lambda s: F.substring("text", F.greatest(s["start"] - NEARBY_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(NEARBY_CHARS)))
-    after = lambda s: F.substring("text", s["end"] + 1, F.lit(NEARBY_CHARS))
-    near = F.transform("spans", lambda s: F.struct(s["value"].alias("value"), before(s).alias("before"), after(s).alias("after")))
+    found = found.select("doc_id", "text", "spans", F.when(F.size("spans") > 0, _terms(F.col("text"))).alias("words"))
+    near = F.transform("spans", lambda s: _near(F.col("text"), F.col("words"), s))
     values = cut_lineage(found.select("doc_id", "spans", near.alias("near")))
     words = docs.select(F.col(id_col).alias("doc_id"), _terms(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
-    telling = cut_lineage(telling_terms(words, values.select(F.explode("near").alias("n")).select("n.*")))
-    if telling.count() <= BROADCAST_TERMS:
-        telling = F.broadcast(telling)
-    start = F.aggregate(F.slice("words", F.lit(1), F.col("at")), F.lit(0), lambda acc, w: acc + F.char_length(w) + 1)
+    telling = cut_lineage(telling_terms(words, values.select(F.explode("near").alias("n")).select("n.*"), values.count()))
+    start = F.char_length(F.array_join(F.slice("words", F.lit(1), F.col("at")), " ")) + (F.col("at") > 0).cast("int")
     kind = F.when(F.col("disclosure") > REMOVE, "removed").otherwise("general")
-    places = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term")).join(telling, "term").select(
-        "doc_id", kind.alias("kind"), start.alias("start"), "term")
+    places = _found_in(words, telling).select("doc_id", kind.alias("kind"), start.alias("start"), "term")
     span = F.struct("kind", "start", (F.col("start") + F.char_length("term")).alias("end"), F.col("term").alias("value"))
     extra = places.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(span)).alias("terms"))
     joined = values.join(extra, values["doc_id"] == extra["_id"], "left")
-    return joined.select("doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    return joined.select("doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", outside)).alias("spans"))
 
 
 def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -138,6 +138,22 @@ def test_terms_that_give_a_person_away(spark):
     assert all(texts[i] == t for i, t, *_ in data if 100 <= i < 999)
 
 
+def test_terms_seen_in_few_passages_or_next_to_one_kind(spark):
+    # Made-up people and addresses: a name next to one address in two passages, and a word next to many different addresses.
+    rng = __import__("random").Random(5)
+    text = lambda n: corpus.sentence(rng, n)
+    data = [(i, f"{text(20)} Quillfeather q@mail.example {text(20)}", None, None, None) for i in range(2)]
+    data += [(10 + i, f"{text(20)} mailbox p{i}@mail.example {text(20)}", None, None, None) for i in range(12)]
+    data += [(100 + i, f"{text(40)} common", None, None, None) for i in range(1500)]
+    data += [(5000, "common q@mail.example common", None, None, None), (5001, "mailbox, common", None, None, None)]
+    spans = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data.find_personal_data(corpus.table(spark, data)).collect()}
+    telling = {value for found in spans.values() for kind, value in found if kind in ("general", "removed")}
+    assert {"Quillfeather", "mailbox"} <= telling and "common" not in telling
+    assert [value for _, value in spans[5001]] == ["mailbox"]
+    texts = {r.doc_id: r.text for r in personal_data.sanitised(corpus.table(spark, data)).collect()}
+    assert "Quillfeather" not in texts[0] and "[email]" in texts[0] and texts[5000] == "common [email] common"
+
+
 def test_fingerprints_of_edited_texts(spark, data):
     found = by_id(order_minhash.edited_fingerprints(corpus.table(spark, data)))
     texts = [t or "" for _, t, *_ in data]
