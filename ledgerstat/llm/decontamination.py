@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import NOT_WORD, numbered, table, without
+from ledgerstat.llm.text import NOT_WORD, ROW, keyed, numbered, table, without
 from ledgerstat.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -114,8 +114,9 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain an item of the benchmark."""
-    return without(docs, benchmark_matches(docs, benchmark, id_col, text_col).select("doc_id").distinct(), id_col)
+    """``docs`` without the rows that contain an item of the benchmark, whatever their ids."""
+    rows = keyed(docs)
+    return without(rows, benchmark_matches(rows, benchmark, ROW, text_col).select("doc_id").distinct())
 
 
 def benchmark_matches_query(spark: SparkSession, root: str) -> DataFrame:

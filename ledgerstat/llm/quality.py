@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import table, without
+from ledgerstat.llm.text import ROW, keyed, table, without
 from ledgerstat.session import cut_lineage
 
 N_FEATURES = 128
@@ -119,13 +119,16 @@ def fit(training: DataFrame, stats_col: str = "stats", label_col: str = "label")
     return model._replace(raw=raw, calibrated=calibrated)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", more: tuple[str, ...] = (),
+) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 bad, NULL unknown).
     Documents whose id's CRC-32 is divisible by 5 are held out from training.
     ``score`` is the probability of label 1; ``predicted`` is 1 from 0.3 on.
     NULL texts count as empty. Rows without an id are scored, not learnt from.
+    ``more`` names columns of ``docs`` to return as well.
     """
 
     @F.pandas_udf("array<double>")
@@ -134,7 +137,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield batch.map(statistics, na_action=None)
 
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    stats = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), held_out.alias("held_out"), measured(F.col(text_col)).alias("stats")))
+    stats = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), held_out.alias("held_out"), measured(F.col(text_col)).alias("stats"), *more))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label")).where("label is not null")
     model = fit(stats.where(~F.col("held_out")).join(known, "doc_id").select("stats", "label"))
 
@@ -142,12 +145,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     def scored(values: pd.Series) -> pd.Series:
         return pd.Series(model.scores(_matrix(values)))
 
-    return stats.select("doc_id", "held_out", scored("stats").alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    scores = stats.select("doc_id", "held_out", scored("stats").alias("score"), *more)
+    return scores.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), *more)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those predicted to be of low quality."""
-    return without(docs, quality_scores(docs, labels, id_col, text_col).where("predicted = 0").select("doc_id"), id_col)
+    """``docs`` without the rows predicted to be of low quality, whatever their ids."""
+    rows = keyed(docs)
+    return without(rows, quality_scores(rows, labels, id_col, text_col, more=(ROW,)).where("predicted = 0").select(ROW))
 
 
 def quality_scores_query(spark: SparkSession, root: str) -> DataFrame:

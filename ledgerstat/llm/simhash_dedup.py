@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import table, without
+from ledgerstat.llm.text import ROW, keyed, table, without
 from ledgerstat.operators.components import connected_components
 from ledgerstat.session import cut_lineage
 
@@ -127,9 +127,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each near-duplicate group."""
-    found = near_duplicates(docs, id_col, text_col)
-    return without(docs, found.where("doc_id <> component_id").select("doc_id"), id_col)
+    """``docs`` with one row, that of the smallest id, of each near-duplicate group.
+
+    Of rows repeating that id one stays; a row without an id stays only if no row of its group has one.
+    """
+    rows = keyed(docs)
+    found = near_duplicates(rows, ROW, text_col).select(F.col("doc_id").alias(ROW), "component_id")
+    found = cut_lineage(found.join(rows.select(ROW, F.col(id_col).alias("id")), ROW))
+    first = F.min(F.struct(F.col("id").isNull(), "id", ROW))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return without(rows, found.join(kept, ROW, "left_anti").select(ROW))
 
 
 def near_duplicates_query(spark: SparkSession, root: str) -> DataFrame:

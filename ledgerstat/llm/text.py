@@ -13,6 +13,9 @@ SPACE_CHARS = " \t\n\x0b\x0c\r"
 #: Text between words: every ASCII character that is neither a letter nor a digit.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
+#: The column of a row's own number, see ``keyed``.
+ROW = "_row_key"
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -75,7 +78,15 @@ class Packed:
         return df.select(*[own.get(c, F.col("_others")[c]).alias(c) for c in self.names], *more)
 
 
-def without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids`` (one column); rows without an id stay."""
-    gone = ids.toDF("_gone")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, whatever its id.
+
+    The rows are stored with their numbers, as a second reading could deal others.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of ``rows``, as from ``keyed``, but for those whose numbers are in ``gone`` (one column)."""
+    gone = gone.toDF("_gone")
+    return rows.join(gone, rows[ROW] == gone["_gone"], "left_anti").drop(ROW)

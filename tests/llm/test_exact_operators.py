@@ -43,6 +43,17 @@ def test_near_duplicate_groups(spark, data):
     assert {r.doc_id for r in kept.collect()} == {find(i) for i in prints}
 
 
+def test_rows_are_dropped_whatever_their_ids(spark):
+    rng = __import__("random").Random(6)
+    one, two, item = (corpus.sentence(rng, 50) for _ in range(3))
+    docs = corpus.table(spark, [(i, t, None, None, n) for n, (i, t) in enumerate(
+        [(4, one), (2, one), (2, one), (None, one), (None, two), (None, two), (7, item), (None, item), (7, "Another text")])])
+    kept = [(r.doc_id, r.text) for r in simhash_dedup.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(2, one), (None, two), (7, item), (7, "Another text")], key=str)
+    left = decontamination.without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.columns == docs.columns and sorted(r.hashes for r in left.collect()) == [0, 1, 2, 3, 4, 5, 8]
+
+
 def test_anchors_join_all_pairs_within_two_bits(spark):
     values = [0, -1, 0x123456789ABCDEF, -(1 << 63)]
     flips = [0] + [1 << i for i in range(64)] + [1 << i | 1 << (i + 7) % 64 for i in range(64)]

@@ -30,6 +30,16 @@ def test_quality_without_labels(spark):
     assert [r.score for r in quality.quality_scores(docs, labels).collect()] == [0.5, 0.5]
 
 
+def test_bad_rows_go_whatever_their_ids(spark):
+    rng = random.Random(4)
+    good, bad = [corpus.sentence(rng, rng.randint(20, 200)) for _ in range(200)], ["spam " * rng.randint(20, 90) for _ in range(60)]
+    docs, labels = labelled(spark, "quality", [(t, 1) for t in good] + [(t, 0) for t in bad])
+    more = [(None, bad[0], None, None, -1), (None, good[0], None, None, -2), (0, bad[1], None, None, -3)]
+    left = quality.good_documents(docs.unionByName(corpus.table(spark, more)), labels.where("doc_id > 0")).collect()
+    assert {r.hashes for r in left if r.hashes is not None} == {-2}
+    assert [r.text for r in left if r.doc_id == 0] == [good[0]]
+
+
 def test_toxicity_on_unlabelled_rows(spark):
     rng = random.Random(3)
     # Made-up insults.
