@@ -111,16 +111,25 @@ def closed_periods(legs: DataFrame, timeframe) -> DataFrame:
     return per.select("period", "legs", (F.col("period") < newest_period(per)).alias("closed"))
 
 
-def flow_stats(legs: DataFrame, unit_ticks: DataFrame, timeframe) -> DataFrame:
-    """Closed-period stats per (period, contract, asset), valued in USD at each period's end."""
-    merged = closed_only(merge_flows(legs, timeframe))
+def period_marks(legs: DataFrame, timeframe) -> DataFrame:
+    """(period, last_response_id): the newest response of each period with legs, one small row a period."""
+    return _with_period(legs, timeframe).groupBy("period").agg(F.max("response_id").alias("last_response_id"))
+
+
+def valued_stats(merged: DataFrame, unit_ticks: DataFrame, timeframe) -> DataFrame:
+    """Merged flows as stats, valued in USD at each period's end."""
     priced = price_at_period_end(
         merged, unit_ticks, timeframe, {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
     )
     return priced.withColumn("period_start_date", period_start(F.col("period"), timeframe)).select(*STATS_COLUMNS)
 
 
+def flow_stats(legs: DataFrame, unit_ticks: DataFrame, timeframe) -> DataFrame:
+    """Closed-period stats per (period, contract, asset), valued in USD at each period's end."""
+    return valued_stats(closed_only(merge_flows(legs, timeframe)), unit_ticks, timeframe)
+
+
 def high_water_mark(legs: DataFrame, timeframe) -> DataFrame:
     """The cursor a full rollup leaves: greatest last response id in closed periods, 0 if none."""
-    closed = closed_only(merge_flows(legs, timeframe))
+    closed = closed_only(period_marks(legs, timeframe))
     return closed.agg(F.coalesce(F.max("last_response_id"), F.lit(0).cast("long")).alias("cursor"))

@@ -14,6 +14,8 @@ only once, by unit, which spreads well even when one contract is hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,13 @@ def ledger_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> D
 
 def addressed_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
     """The legs of :func:`ledger_legs` with ``recipient``, the address each one pays."""
-    calls = clean_calls(responses, units)
+    return match_outputs(clean_calls(responses, units), distinct_outputs(outputs))
+
+
+def match_outputs(calls: DataFrame, outs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Each dated call with the outputs that are its legs, and ``more`` columns of either side."""
     owned = calls.select(
-        "response_id", "contract", "trigger_address", "bounced", "ts",
+        "response_id", "contract", "trigger_address", "bounced", "ts", *[c for c in more if c in calls.columns],
         F.explode(
             F.array(
                 F.struct(F.lit("in").alias("direction"), F.col("trigger_unit").alias("unit")),
@@ -70,7 +76,6 @@ def addressed_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -
             )
         ).alias("owned"),
     ).select("*", "owned.direction", "owned.unit").drop("owned").where(F.col("unit").isNotNull())
-    outs = distinct_outputs(outputs)
     joined = owned.join(
         outs,
         (owned["unit"] == outs["unit"])
@@ -83,7 +88,7 @@ def addressed_legs(responses: DataFrame, units: DataFrame, outputs: DataFrame) -
     return joined.select(
         owned["response_id"], owned["direction"], owned["contract"], owned["trigger_address"],
         owned["bounced"], owned["ts"], owned["unit"], outs["message_index"], outs["output_index"],
-        outs["asset"], outs["amount"], outs["address"].alias("recipient"),
+        outs["asset"], outs["amount"], outs["address"].alias("recipient"), *more,
     )
 
 

@@ -8,7 +8,12 @@ Storage layout under a store folder (in the cluster's shared storage):
   idempotent and a crash between write and cursor update only repeats work.
 * ``balances_hourly``: Parquet partitioned by ``period`` (the hour).
 * ``asset_catalog``: the newest registration per asset.
-* ``_cursor/<timeframe>``: the last response id covered by closed periods.
+* ``leg_log``: the legs found so far, see :mod:`ledgerstat.plans.leg_store`.
+* ``_periods/<timeframe>`` and ``_rates/<timeframe>``: what the last incremental
+  rollup found, one row per period with its newest response id, and the rates
+  it used; two versions of each by turns.
+* ``_cursor/<timeframe>``: the last response id covered by closed periods, and
+  the batch of legs and the version that go with it.
 
 Plain Parquet has no multi-partition atomic commit: one writer per table is
 assumed, and cursors are advanced only after the data they cover is written.
@@ -20,15 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerstat.functions.periods import previous_period
+from ledgerstat.functions.periods import period_end_seconds, period_of, previous_period
 from ledgerstat.operators import assets, flows
 from ledgerstat.operators.balances import SNAPSHOT_COLUMNS
 from ledgerstat.operators.flows import STATS_COLUMNS
 from ledgerstat.operators.legs import distinct_responses
 from ledgerstat.plans import api
 from ledgerstat.plans.ledger import Ledger
+from ledgerstat.plans.leg_store import LegStore
 from ledgerstat.session import cut_lineage, path_exists
-from ledgerstat.settings import DAY_SECONDS, HOUR_SECONDS, timeframe_name
+from ledgerstat.settings import DAY_SECONDS, HOUR_SECONDS, period_seconds, timeframe_name
 
 STATS_SCHEMA = T.StructType([
     T.StructField("period", T.LongType()),
@@ -64,6 +70,9 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("registered_at", T.TimestampType()),
 ])
 CURSOR_SCHEMA = T.StructType([T.StructField("cursor", T.LongType())])
+PROGRESS_SCHEMA = "cursor bigint, batch bigint, version bigint"
+MARKS_SCHEMA = "period bigint, last_response_id bigint"
+UNIT_TICKS_SCHEMA = "asset string, valid_from bigint, unit_rate double"
 
 
 def stats_path(store: str, timeframe) -> str:
@@ -133,16 +142,19 @@ def read_stats(spark: SparkSession, store: str, timeframe, first: int | None = N
     return rows.select(*STATS_COLUMNS)
 
 
+def _progress(spark: SparkSession, store: str, timeframe) -> tuple[int, int, int]:
+    """The stored cursor, and the batch of legs and the version of the last incremental rollup; zeros without one."""
+    rows = _read_or_empty(spark, cursor_path(store, timeframe), PROGRESS_SCHEMA).collect()
+    return tuple(int(v or 0) for v in rows[0]) if rows else (0, 0, 0)
+
+
 def read_cursor(spark: SparkSession, store: str, timeframe) -> int:
-    path = cursor_path(store, timeframe)
-    if not _exists(spark, path):
-        return 0
-    row = spark.read.schema(CURSOR_SCHEMA).parquet(path).agg(F.max("cursor")).first()
-    return int(row[0] or 0)
+    return _progress(spark, store, timeframe)[0]
 
 
-def write_cursor(spark: SparkSession, store: str, timeframe, cursor: int) -> None:
-    spark.createDataFrame([(int(cursor),)], CURSOR_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+def write_cursor(spark: SparkSession, store: str, timeframe, cursor: int, batch: int = 0, version: int = 0) -> None:
+    """Store the cursor; ``batch`` and ``version`` 0 mean that the next incremental rollup starts afresh."""
+    spark.createDataFrame([(int(cursor), int(batch), int(version))], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         cursor_path(store, timeframe)
     )
 
@@ -152,40 +164,71 @@ def full_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     spark = ledger.spark
     # The rollup and its cursor both read the legs: materialise them once.
     legs = cut_lineage(ledger.legs)
-    write_stats(flows.flow_stats(legs, ledger.unit_ticks, timeframe), store, timeframe)
-    cursor = flows.high_water_mark(legs, timeframe).first()["cursor"]
+    newest, cursor = _newest_and_cursor(flows.period_marks(legs, timeframe))
+    merged = flows.merge_flows(legs, timeframe).where(F.col("period") < newest)
+    write_stats(flows.valued_stats(merged, ledger.unit_ticks, timeframe), store, timeframe)
     write_cursor(spark, store, timeframe, cursor)
     return read_stats(spark, store, timeframe)
 
 
-def _day_sums(stats: DataFrame, timeframe) -> DataFrame:
-    """Per day, how many stats rows there are and the sum of their hashes."""
-    day = _day_of(F.col("period"), timeframe).alias("day")
-    return stats.groupBy(day).agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*STATS_COLUMNS).cast("decimal(38,0)")).alias("hashes"))
+def _newest_and_cursor(marks: DataFrame) -> tuple[int, int]:
+    """The newest period, which is still open, and the greatest response id of those before it."""
+    newest = marks.agg(F.max("period")).first()[0] or 0
+    return newest, marks.where(F.col("period") < newest).agg(F.max("last_response_id")).first()[0] or 0
+
+
+def _repriced_days(spark: SparkSession, store: str, timeframe, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Days with stored stats of assets whose unit rates have changed since the last rollup."""
+    changed = before.exceptAll(now).unionAll(now.exceptAll(before)).groupBy("asset").agg(F.min("valid_from").alias("since"))
+    changed = cut_lineage(changed)
+    earliest = changed.agg(F.min("since")).first()[0]
+    if earliest is None:
+        return spark.createDataFrame([], "day bigint")
+    # A period is valued at its end, so a tick can change the period that ends with it.
+    stats = read_stats(spark, store, timeframe, first=max(0, earliest // period_seconds(timeframe) - 1))
+    touched = stats.join(changed, stats["asset"].eqNullSafe(changed["asset"]) & (period_end_seconds(F.col("period"), timeframe) >= F.col("since")), "left_semi")
+    return touched.select(_day_of(F.col("period"), timeframe).alias("day"))
 
 
 def incremental_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     """Bring the stored stats up to date with the feeds; return the stored table.
 
-    Late calls, units or outputs, new rates and new registrations can all
-    change closed periods, so the days whose rows differ from the stored ones
-    are replaced, and no others. A run that finds nothing new writes nothing.
+    Only rows that are new since the last run are read from the feeds. The
+    days with new legs are rolled up again from their stored legs, and so are
+    days whose rates have changed and the day that was still open; no other
+    day is read or written. A run that finds nothing new writes nothing.
     The cursor moves only after the write; a run stopped at any point and
     started again gives the same table.
     """
     spark = ledger.spark
     ensure_table(spark, stats_path(store, timeframe), STORED_STATS_SCHEMA, "day")
-    # Legs are read several times below: materialise them once in shared storage.
-    legs = cut_lineage(ledger.legs)
-    fresh = cut_lineage(flows.flow_stats(legs, ledger.unit_ticks, timeframe).select(*STATS_COLUMNS))
-    stored = _day_sums(read_stats(spark, store, timeframe), timeframe)
-    changed = cut_lineage(_day_sums(fresh, timeframe).join(stored, ["day", "rows", "hashes"], "left_anti").select("day"))
-    if changed.limit(1).count():
-        day = _day_of(F.col("period"), timeframe)
-        write_stats(fresh.join(changed, day == changed["day"], "left_semi"), store, timeframe)
-    cursor = flows.high_water_mark(legs, timeframe).first()["cursor"]
-    if cursor != read_cursor(spark, store, timeframe):
-        write_cursor(spark, store, timeframe, cursor)
+    log = LegStore(spark, f"{store.rstrip('/')}/leg_log")
+    batch = log.take_in_feeds(ledger.t)
+    _, done, version = _progress(spark, store, timeframe)
+    earlier = lambda name, schema: _read_or_empty(spark, f"{store.rstrip('/')}/{name}/{timeframe_name(timeframe)}/{version}", schema)
+    marks = earlier("_periods", MARKS_SCHEMA) if done else spark.createDataFrame([], MARKS_SCHEMA)
+    ticks = cut_lineage(ledger.unit_ticks.select("asset", "valid_from", "unit_rate"))
+
+    day = _day_of(period_of(F.col("ts"), timeframe), timeframe).alias("day")
+    days = {r["day"] for r in log.legs(after=done, upto=batch).select(day).distinct().collect()}
+    if done:
+        if days:
+            days |= {r["day"] for r in marks.select(_day_of(F.max("period"), timeframe).alias("day")).collect()} - {None}
+        days |= {r["day"] for r in _repriced_days(spark, store, timeframe, earlier("_rates", UNIT_TICKS_SCHEMA), ticks).distinct().collect()}
+    if not days:
+        return read_stats(spark, store, timeframe)
+
+    # A feed file that was replaced brings its old rows again, and with them some legs.
+    legs = log.legs(upto=batch, days=sorted(days)).distinct()
+    merged = cut_lineage(flows.merge_flows(legs, timeframe))
+    marks = marks.where(~_day_of(F.col("period"), timeframe).isin(sorted(days))).unionByName(
+        merged.groupBy("period").agg(F.max("last_response_id").alias("last_response_id")))
+    following = (version + 1) % 2
+    for name, rows in (("_periods", marks), ("_rates", ticks)):
+        rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/{timeframe_name(timeframe)}/{following}")
+    newest, cursor = _newest_and_cursor(marks)
+    write_stats(flows.valued_stats(merged.where(F.col("period") < newest), ticks, timeframe), store, timeframe)
+    write_cursor(spark, store, timeframe, cursor, batch, following)
     return read_stats(spark, store, timeframe)
 
 
