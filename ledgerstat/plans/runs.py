@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerstat.functions.periods import previous_period
 from ledgerstat.operators import assets, balances, flows, graph, models, quality, rates, sketches, swaps, tracing
 from ledgerstat.plans import api, callers, jobs, reports
+from ledgerstat.plans.leg_store import LegStore
 from ledgerstat.plans.ledger import DEFAULT_FIRST_HOUR, DEFAULT_LAST_HOUR, Ledger
 from ledgerstat.session import new_work_path, path_exists
 from ledgerstat.settings import ALL
@@ -504,7 +505,7 @@ def _run_legs_stream(spark, root, work: str) -> str:
 
 def stream_ledger_legs(spark, root) -> DataFrame:
     work = new_work_path(spark, "stream")
-    return spark.read.schema(ledger_stream.LEGS_SCHEMA).parquet(_run_legs_stream(spark, root, work))
+    return LegStore(spark, _run_legs_stream(spark, root, work)).legs()
 
 
 def _run_stats_stream(spark, root, timeframe, delay_seconds=49 * 3600, k=None):

@@ -1,25 +1,27 @@
 """Continuous jobs over appended ledger feeds.
 
-* :func:`start_legs_stream` joins the response, unit and output streams into
-  the legs table (exactly-once file sink). Each input is de-duplicated as it
-  arrives and a leg is emitted once its call, trigger unit and output have
-  all arrived, whatever their order. Outputs carry no event time, so the
-  join state is kept for the life of the query.
-* :func:`start_stats_stream` reads the legs table as a stream and emits each
+* :func:`start_legs_stream` reads the response, unit and output feeds as one
+  stream and adds the legs that each batch completes to a
+  :class:`~ledgerstat.plans.leg_store.LegStore`, whatever order the rows come
+  in. Outputs carry no event time, so a stream-stream join would have to keep
+  every row for ever; the store keeps only rows that can still matter.
+* :func:`start_stats_stream` reads the stored legs as a stream and emits each
   hour (or day) once, when the watermark -- the newest leg time minus a
-  delay -- passes the period's end. Distinct callers use
-  ``size(collect_set(...))``, which is exact and restart-safe; its state
-  grows with the callers of the periods still open.
-* :func:`start_snapshot_stream` appends each balance update batch to a log
-  and writes the hourly snapshots whose start the watermark has passed.
+  delay -- passes the period's end. Legs are first reduced to one row for each
+  caller, then to one for each contract and asset, so state and work of a
+  busy contract are spread over its callers.
+* :func:`start_snapshot_stream` keeps a table of the latest balances and
+  writes the hourly snapshots whose start the watermark has passed.
 
-Every writer is idempotent per batch (file sink commit log, or dynamic
+Every writer is idempotent per batch (a batch's own folder, or dynamic
 overwrite of the periods a batch emits), so a restart from the checkpoint
 neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,86 +30,57 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstat.functions.money import sum_usd
 from ledgerstat.functions.periods import period_start
 from ledgerstat.operators import balances, flows
-from ledgerstat.operators.legs import CALL_COLUMNS, LEG_COLUMNS, OUTPUT_COLUMNS
+from ledgerstat.operators.legs import LEG_COLUMNS
 from ledgerstat.operators.ranking import rank_within
 from ledgerstat.operators.rates import price_at_period_end
+from ledgerstat.plans.leg_store import COLUMNS, LEGS_SCHEMA, LegStore
 from ledgerstat.sources.ledger import FEED_SCHEMAS, read_feed_stream
 from ledgerstat.settings import HOUR_SECONDS, period_seconds
 
-LEGS_SCHEMA = "response_id bigint, direction string, contract string, trigger_address string, bounced int, ts bigint, unit string, message_index int, output_index int, asset string, amount bigint"
-
-
-def legs_stream(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Streaming legs from three streaming feeds (any arrival order)."""
-    calls = responses.select(*CALL_COLUMNS).dropDuplicates()
-    dated = calls.join(
-        units.select(F.col("unit").alias("trigger_unit"), F.col("timestamp").alias("ts")).dropDuplicates(),
-        "trigger_unit",
-    )
-    owned = dated.select(
-        "response_id", "contract", "trigger_address", "bounced", "ts",
-        F.explode(F.array(
-            F.struct(F.lit("in").alias("direction"), F.col("trigger_unit").alias("unit")),
-            F.struct(F.lit("out").alias("direction"), F.col("response_unit").alias("unit")),
-        )).alias("owned"),
-    ).select("*", "owned.direction", "owned.unit").drop("owned").where(F.col("unit").isNotNull())
-    outs = outputs.select(*OUTPUT_COLUMNS).dropDuplicates().withColumnRenamed("unit", "out_unit")
-    joined = owned.join(
-        outs,
-        (owned["unit"] == outs["out_unit"])
-        & (
-            ((owned["direction"] == "in") & (outs["address"] == owned["contract"]))
-            | ((owned["direction"] == "out") & (outs["address"] != owned["contract"]))
-        ),
-    )
-    return joined.select(*LEG_COLUMNS)
-
-
 def start_legs_stream(
     spark: SparkSession, responses_path: str, units_path: str, outputs_path: str, legs_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Append legs to ``legs_path`` as the three feeds grow; ``availableNow`` processes what is there and stops."""
-    r = read_feed_stream(spark, responses_path, "responses")
-    u = read_feed_stream(spark, units_path, "units")
-    o = read_feed_stream(spark, outputs_path, "outputs")
+    """Add legs to the store at ``legs_path`` as the three feeds grow; ``availableNow`` processes what is there and stops."""
+    store = LegStore(spark, legs_path)
+    paths = {"responses": responses_path, "units": units_path, "outputs": outputs_path}
+    feeds = [read_feed_stream(spark, path, name).select(F.struct(*COLUMNS[name]).alias(name)) for name, path in paths.items()]
+    arriving = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        if not store.has_batch(batch_id):  # else it was stopped after its last write
+            rows = [batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in paths]
+            store.take_in(batch_id, *rows)
+
     return (
-        legs_stream(r, u, o)
-        .writeStream.format("parquet")
-        .option("path", legs_path)
+        arriving.writeStream.foreachBatch(take_in)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def windowed_flows(legs: DataFrame, timeframe, delay_seconds: int) -> DataFrame:
-    """Streaming per-period flows, merged in one aggregate; emitted when the period closes."""
+    """Streaming per-period flows, emitted when the period closes: one aggregate per caller, and one over callers."""
     length = period_seconds(timeframe)
     ev = legs.withColumn("event_time", F.timestamp_seconds(F.col("ts"))).withWatermark(
         "event_time", f"{int(delay_seconds)} seconds"
     )
-    is_in = F.col("direction") == "in"
-    is_out = F.col("direction") == "out"
-    agg = ev.groupBy(F.window("event_time", f"{length} seconds").alias("w"), F.col("contract").alias("address"), "asset").agg(
-        F.sum(F.when(is_in, F.col("amount"))).alias("amount_in"),
-        F.sum(F.when(is_out, F.col("amount"))).alias("amount_out"),
-        F.count(F.when(is_in, F.lit(1))).alias("legs_in"),
-        F.count(F.when(is_out, F.lit(1))).alias("legs_out"),
-        F.count(F.when(is_in & (F.col("bounced") == 1), F.lit(1))).alias("bounced_in"),
-        F.count(F.when(is_out & (F.col("bounced") == 1), F.lit(1))).alias("bounced_out"),
-        F.size(F.collect_set(F.when(is_in, F.col("trigger_address")))).alias("users_in"),
-        F.size(F.collect_set(F.when(is_out, F.col("trigger_address")))).alias("users_out"),
+    per_caller = ev.groupBy(
+        F.window("event_time", f"{length} seconds").alias("w"), F.col("contract").alias("address"), "asset", "direction", "trigger_address"
+    ).agg(F.sum("amount").alias("amount"), F.count("*").alias("legs"), F.count_if(F.col("bounced") == 1).alias("bounced"))
+    is_in, is_out = F.col("direction") == "in", F.col("direction") == "out"
+    total = lambda side, column: F.coalesce(F.sum(F.when(side, F.col(column))), F.lit(0).cast("long"))
+    agg = per_caller.groupBy(F.window(F.window_time("w"), f"{length} seconds").alias("w"), "address", "asset").agg(
+        total(is_in, "amount").alias("amount_in"), total(is_out, "amount").alias("amount_out"),
+        total(is_in, "legs").alias("legs_in"), total(is_out, "legs").alias("legs_out"),
+        total(is_in, "bounced").alias("bounced_in"), total(is_out, "bounced").alias("bounced_out"),
+        F.count_if(is_in).alias("users_in"), F.count_if(is_out).alias("users_out"),
     )
-    has_in = F.col("legs_in") > 0
+    either = lambda name: F.when(F.col("legs_in") > 0, F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
     return agg.select(
         (F.unix_seconds(F.col("w.start")) / F.lit(length)).cast("long").alias("period"),
-        "address", "asset",
-        F.coalesce(F.col("amount_in"), F.lit(0).cast("long")).alias("amount_in"),
-        F.coalesce(F.col("amount_out"), F.lit(0).cast("long")).alias("amount_out"),
-        F.when(has_in, F.col("legs_in")).otherwise(F.col("legs_out")).cast("long").alias("triggers_count"),
-        F.when(has_in, F.col("bounced_in")).otherwise(F.col("bounced_out")).cast("long").alias("bounced_count"),
-        F.when(has_in, F.col("users_in")).otherwise(F.col("users_out")).cast("long").alias("num_users"),
+        "address", "asset", "amount_in", "amount_out",
+        either("legs").alias("triggers_count"), either("bounced").alias("bounced_count"), either("users").alias("num_users"),
     )
 
 
@@ -139,13 +112,14 @@ def start_stats_stream(
     leaderboard_path: str | None = None,
     k: int = 10,
 ) -> StreamingQuery:
-    """Emit each closed period's stats from the legs table read as a stream.
+    """Emit each closed period's stats from the legs store at ``legs_path`` read as a stream.
 
     Each micro-batch holds only periods that just closed; they are priced at
     the unit rate in force at the period's end and written by replacing
     exactly those periods, so a replayed batch rewrites the same rows.
     """
-    legs = spark.readStream.schema(LEGS_SCHEMA).parquet(legs_path)
+    store = LegStore(spark, legs_path)
+    legs = spark.readStream.schema(LEGS_SCHEMA).parquet(store.legs_path).select(*LEG_COLUMNS)
     closed = windowed_flows(legs, timeframe, delay_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

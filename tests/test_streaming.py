@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerstat.plans import runs
 from ledgerstat.plans.ledger import Ledger
+from ledgerstat.plans.leg_store import LegStore
 from ledgerstat.streaming import ledger_stream
 from tests.ledger_fixture import H, tables, ts
 
@@ -60,7 +61,7 @@ def test_stream_restart_changes_nothing(spark, data_dir):
     responses.where(F.col("response_id") > cut).write.mode("overwrite").parquet(f"{feeds}/responses/b")
     q = ledger_stream.start_legs_stream(spark, f"{feeds}/responses/*", f"{feeds}/units/*", f"{feeds}/outputs/*", legs_path, ck)
     q.awaitTermination()
-    got = spark.read.schema(ledger_stream.LEGS_SCHEMA).parquet(legs_path)
+    got = LegStore(spark, legs_path).legs()
     expected = Ledger.load(spark, src).legs
     assert keyed(got, got.columns) == keyed(expected, got.columns)
 
