@@ -35,6 +35,14 @@ def latest_balances(updates: DataFrame, at_seconds=None) -> DataFrame:
     return latest.select("address", base_as_null(F.col("asset")).alias("asset"), "balance")
 
 
+def compacted(updates: DataFrame, at_seconds: int) -> DataFrame:
+    """The updates that balances from ``at_seconds`` on depend on: the latest one of each balance by then, and all later ones."""
+    later = F.unix_micros(F.col("updated_at")) > F.lit(int(at_seconds) * 1_000_000)
+    latest = updates.where(~later).groupBy("address", "asset").agg(
+        F.max_by("balance", "updated_at").alias("balance"), F.max("updated_at").alias("updated_at"))
+    return latest.unionByName(updates.where(later))
+
+
 def uncapped_definitions(definitions: DataFrame) -> DataFrame:
     cap = F.col("cap")
     return definitions.where(cap.isNull() | (cap == 0)).select("asset", F.col("definer_address").alias("address"))

@@ -108,15 +108,15 @@ class LegStore:
 
         A file that was changed counts as a new one. A feed that isn't read from files is new as a whole.
         """
-        paths = feed.inputFiles()
+        # Spark names local files with three slashes in this list and with one everywhere else.
+        paths = [p.replace("file:///", "file:/") for p in feed.inputFiles()]
         if not paths:
             return feed, None, 1
         files = self.spark.read.format("binaryFile").load([unquote(p) for p in paths]).select(F.lit(name).alias("feed"), "path", "modificationTime", "length")
         seen = self._read("files", FILES_SCHEMA).where(F.col("batch") <= batch)
         unseen = files.join(seen, files.columns, "left_anti")
-        new = {unquote(r["path"]) for r in unseen.select("path").collect()}
-        plain = lambda path: unquote(path).replace("file:///", "file:/")
-        new = [p for p in paths if plain(p) in {plain(n) for n in new}]
+        fresh = {r["path"] for r in unseen.select("path").collect()}
+        new = [p for p in paths if unquote(p) in fresh]
         if 0 < len(new) < len(paths):
             try:
                 feed = feed.where(F.col("_metadata.file_path").isin(new))

@@ -546,7 +546,7 @@ def stream_balance_snapshots(spark, root, delay_seconds=3600, first_hour=DEFAULT
     path = f"{work}/balances_hourly"
     q = ledger_stream.start_snapshot_stream(
         spark, _feed_glob(root, "balance_updates"), ledger.t.asset_definitions, ledger.unit_ticks,
-        f"{work}/balance_log", path, f"{work}/_checkpoints/balances", first_hour, delay_seconds,
+        f"{work}/latest_balances", path, f"{work}/_checkpoints/balances", first_hour, delay_seconds,
     )
     q.awaitTermination()
     return jobs._read_or_empty(spark, path, jobs.SNAPSHOT_SCHEMA).select(*balances.SNAPSHOT_COLUMNS)

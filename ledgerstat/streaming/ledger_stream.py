@@ -24,7 +24,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstat.functions.money import sum_usd
@@ -146,7 +145,7 @@ def start_snapshot_stream(
     updates_path: str,
     definitions: DataFrame,
     unit_ticks: DataFrame,
-    log_path: str,
+    balances_path: str,
     snapshots_path: str,
     checkpoint: str,
     first_hour: int,
@@ -155,31 +154,33 @@ def start_snapshot_stream(
     """Write each hour's snapshot once the update feed's watermark has passed the hour's start.
 
     The feed arrives in time order, so when the newest update time minus the
-    delay reaches ``H * 3600``, every update at or before H's start is in the
-    log. Each batch writes the hours between the last update of the batches
-    before it and its own, so a batch repeated after a stop writes the same
-    hours again, and no others are ever rewritten.
+    delay reaches ``H * 3600``, every update at or before H's start has
+    arrived. ``balances_path`` holds the latest balances at the last hour
+    written and the updates since; a batch reads these and its own rows, and
+    leaves the next version (there are two, used by turns). It writes the
+    hours between the last update of the batches before it and its own, so a
+    batch repeated after a stop writes the same hours again, and no others
+    are ever rewritten.
     """
     updates = read_feed_stream(spark, updates_path, "balance_updates")
-    logged = T.StructType([*FEED_SCHEMAS["balance_updates"].fields, T.StructField("batch", T.LongType())])
+    schema = FEED_SCHEMAS["balance_updates"]
 
     def last_hour(seconds: int) -> int:
         return (int(seconds) - int(delay_seconds)) // HOUR_SECONDS
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One folder per batch id: a replayed batch overwrites its own rows.
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-        log = spark.read.schema(logged).parquet(log_path)
-        at = F.unix_seconds(F.col("updated_at"))
-        before, newest = log.agg(F.max(F.when(F.col("batch") < batch_id, at)), F.max(at)).first()
-        if newest is None:
-            return
+        rows, before = batch.select(*schema.names), None
+        at = F.max(F.unix_seconds("updated_at"))
+        if batch_id:
+            kept = spark.read.schema(schema).parquet(f"{balances_path}/{(batch_id - 1) % 2}")
+            rows, before = rows.unionByName(kept), kept.agg(at).first()[0]
+        newest = rows.agg(at).first()[0]
         start = first_hour if before is None else max(first_hour, last_hour(before) + 1)
-        upto = last_hour(newest)
-        if upto < start:
-            return
-        snaps = balances.snapshot_history(log.drop("batch"), definitions, unit_ticks, start, upto)
-        _overwrite_periods(snaps.withColumn("creation_date", F.current_timestamp()), snapshots_path)
+        upto = start - 1 if newest is None else last_hour(newest)
+        if upto >= start:
+            snaps = balances.snapshot_history(rows, definitions, unit_ticks, start, upto)
+            _overwrite_periods(snaps.withColumn("creation_date", F.current_timestamp()), snapshots_path)
+        balances.compacted(rows, upto * HOUR_SECONDS).write.mode("overwrite").parquet(f"{balances_path}/{batch_id % 2}")
 
     return (
         updates.writeStream.foreachBatch(write_batch)

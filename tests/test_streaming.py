@@ -102,3 +102,44 @@ def test_snapshot_stream_completes_hours_that_a_stop_left_out(spark, scratch_dir
     stored = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/snapshots").select(columns).collect()}
     assert stored == {tuple(r) for r in ledger.snapshots(last - 3, last).select(columns).collect()}
     assert len({r[0] for r in stored}) > 1
+
+
+def test_snapshot_stream_keeps_latest_balances_only(spark, data_dir, scratch_dir):
+    """Batches of a few days each: the same snapshots as in one go, from a table that doesn't grow with the feed."""
+    ledger = Ledger.load(spark, str(data_dir / "sf0.001"))
+    updates = ledger.t.balance_updates
+    days = [r[0] for r in updates.select(F.to_date("updated_at").alias("d")).distinct().orderBy("d").collect()]
+    bounds = [days[0], *days[-24::8], None]
+    for low, high in zip(bounds, bounds[1:]):
+        rows = updates.where(F.to_date("updated_at") >= low)
+        (rows if high is None else rows.where(F.to_date("updated_at") < high)).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        ledger_stream.start_snapshot_stream(
+            spark, f"{scratch_dir}/feed", ledger.t.asset_definitions, ledger.unit_ticks, f"{scratch_dir}/latest", f"{scratch_dir}/snapshots",
+            f"{scratch_dir}/checkpoint", 475536, 0).awaitTermination()
+    columns = ["period", "address", "asset", "balance", "usd_balance"]
+    last = updates.agg(F.max(F.unix_seconds("updated_at"))).first()[0] // 3600
+    assert keyed(spark.read.parquet(f"{scratch_dir}/snapshots"), columns) == keyed(ledger.snapshots(475536, last), columns)
+    kept = spark.read.parquet(f"{scratch_dir}/latest/{(len(bounds) - 2) % 2}")
+    held = updates.select("address", "asset").distinct().count()
+    assert kept.count() <= held + updates.where(F.unix_seconds("updated_at") > last * 3600).count() < updates.count()
+
+
+def test_legs_arrive_in_any_order_and_once(spark, scratch_dir):
+    """Units, outputs and calls of the sample come in small batches, shuffled, with copies, and one batch is repeated."""
+    t = tables(spark)
+    feeds = {"responses": t.responses, "units": t.units, "outputs": t.outputs}
+    store = LegStore(spark, scratch_dir)
+    for batch in range(5):
+        part = {n: f.where(F.pmod(F.xxhash64(*[c for c in f.columns if c != "response"]), F.lit(5)).isin(batch, (batch + 3) % 5)) for n, f in feeds.items()}
+        for _ in range(1 + (batch == 2)):
+            store.take_in(batch, **part)
+    got = store.legs()
+    assert keyed(got, got.columns) == keyed(Ledger(spark, t).legs, got.columns)
+
+
+def test_settled_rows_leave_the_leg_store(spark, data_dir, scratch_dir):
+    t = Ledger.load(spark, str(data_dir / "sf0.001")).t
+    store = LegStore(spark, scratch_dir, keep_seconds=3600)
+    store.take_in(0, t.responses, t.units, t.outputs)
+    assert spark.read.parquet(f"{scratch_dir}/kept/0/outputs").count() < 0.1 * t.outputs.count()
+    assert spark.read.parquet(f"{scratch_dir}/kept/0/responses").count() < 0.1 * t.responses.count()
