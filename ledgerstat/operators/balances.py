@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstat.operators.rates import price_columns
+from ledgerstat.operators.rates import price_by_grid, price_columns, rate_grid
 from ledgerstat.operators.sequence import with_next_time
 from ledgerstat.settings import BASE_BALANCE_ASSET, HOUR_SECONDS
 
@@ -92,5 +92,6 @@ def snapshot_history(
     """The hourly snapshots of every hour in [first, last], as one DataFrame."""
     kept = exclude_self_issued(hourly_balances(updates, first_hour, last_hour), definitions)
     snap = kept.withColumn("date", F.timestamp_seconds(F.col("period") * F.lit(HOUR_SECONDS)))
-    priced = price_columns(snap, unit_ticks, F.col("period") * F.lit(HOUR_SECONDS), {"usd_balance": "balance"})
+    grid = rate_grid(unit_ticks, HOUR_SECONDS, first_hour, last_hour)
+    priced = price_by_grid(snap, grid, F.col("period"), {"usd_balance": "balance"})
     return priced.select(*SNAPSHOT_COLUMNS)

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstat.functions.periods import period_of, period_start
-from ledgerstat.operators.rates import price_at_period_end
+from ledgerstat.operators.rates import price_at_period_end, price_by_grid, rate_grid
+from ledgerstat.settings import period_seconds
 
 FLOW_COLUMNS = [
     "period", "address", "asset", "amount", "triggers_count", "bounced_count", "num_users", "last_response_id",
@@ -116,11 +117,18 @@ def period_marks(legs: DataFrame, timeframe) -> DataFrame:
     return _with_period(legs, timeframe).groupBy("period").agg(F.max("response_id").alias("last_response_id"))
 
 
-def valued_stats(merged: DataFrame, unit_ticks: DataFrame, timeframe) -> DataFrame:
-    """Merged flows as stats, valued in USD at each period's end."""
-    priced = price_at_period_end(
-        merged, unit_ticks, timeframe, {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
-    )
+def valued_stats(merged: DataFrame, unit_ticks: DataFrame, timeframe, span: tuple[int, int] | None = None) -> DataFrame:
+    """Merged flows as stats, valued in USD at each period's end.
+
+    If all periods lie within ``span``, its rates are laid out first, and the
+    flows needn't be shuffled to find theirs.
+    """
+    amounts = {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
+    if span is None:
+        priced = price_at_period_end(merged, unit_ticks, timeframe, amounts)
+    else:
+        grid = rate_grid(unit_ticks, period_seconds(timeframe), span[0] + 1, span[1] + 1)
+        priced = price_by_grid(merged, grid, F.col("period") + 1, amounts)
     return priced.withColumn("period_start_date", period_start(F.col("period"), timeframe)).select(*STATS_COLUMNS)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstat.session import cut_lineage
+from ledgerstat.settings import MAX_LIMIT
 
 
 def _positions(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -56,9 +57,13 @@ def rank_within(
 ) -> DataFrame:
     """Add a 1-based ``rank`` inside each group; keep ranks up to ``limit`` when given.
 
-    The position in the global (groups, order) sort minus the group's first
-    position; no group is ever gathered into one task.
+    With a limit that a leaderboard can have, Spark cuts each group to it
+    before the shuffle. Otherwise a rank is the position in the global
+    (groups, order) sort minus the group's first position. No group is ever
+    gathered into one task.
     """
+    if limit is not None and limit <= MAX_LIMIT:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col(name) <= limit)
     pos = _positions(df, [F.col(g).asc_nulls_first() for g in groups] + list(order))
     cond = None
     firsts = pos.groupBy(*groups).agg(F.min("_pos").alias("_first"))

@@ -18,6 +18,7 @@ from ledgerstat.functions.periods import period_end_seconds
 from ledgerstat.operators.asof import attach_asof
 from ledgerstat.operators.assets import newest_registrations
 from ledgerstat.operators.sequence import with_next_time
+from ledgerstat.session import stored
 from ledgerstat.settings import BASE_UNITS_PER_COIN, BASE_USD_PAIR, USD_PAIR_SUFFIX
 
 # Bucket used by the as-of lookups and interval building on rate ticks.
@@ -105,6 +106,30 @@ def price_at_period_end(df: DataFrame, unit_ticks: DataFrame, timeframe, amounts
     return price_columns(df, unit_ticks, period_end_seconds(F.col("period"), timeframe), amounts)
 
 
+def rate_grid(unit_ticks: DataFrame, length: int, first: int, last: int) -> DataFrame:
+    """(asset, mark, unit_rate): the rate in force at each multiple ``mark`` of ``length`` seconds from ``first`` to ``last``.
+
+    It has one row for each priced asset and mark, and is stored, so that a
+    join with it is a broadcast if its size allows, and no row that it prices
+    is then shuffled.
+    """
+    spans = with_next_time(unit_ticks, ["asset"], "valid_from", "valid_to", RATE_BUCKET_SECONDS)
+    mark_from = lambda time: F.ceil(time / F.lit(length)).cast("long")
+    low = F.greatest(mark_from(F.col("valid_from")), F.lit(int(first)))
+    high = F.least(F.coalesce(mark_from(F.col("valid_to")) - 1, F.lit(int(last))), F.lit(int(last)))
+    spans = spans.where(F.col("unit_rate").isNotNull()).where(low <= high)
+    return stored(spans.select("asset", F.explode(F.sequence(low, high)).alias("mark"), "unit_rate"), "rates")
+
+
+def price_by_grid(df: DataFrame, grid: DataFrame, mark: Column, amounts: dict[str, str]) -> DataFrame:
+    """Add USD columns as :func:`price_columns` does, from a :func:`rate_grid`."""
+    rates = grid.select(F.col("asset").alias("_asset"), F.col("mark").alias("_mark"), F.col("unit_rate").alias("_rate"))
+    priced = df.join(rates, df["asset"].eqNullSafe(rates["_asset"]) & (mark == rates["_mark"]), "left")
+    for usd_col, amount_col in amounts.items():
+        priced = priced.withColumn(usd_col, usd_value(F.col(amount_col), F.col("_rate")))
+    return priced.drop("_asset", "_mark", "_rate")
+
+
 def price_at_latest(df: DataFrame, rates: DataFrame, metadata: DataFrame, amounts: dict[str, str]) -> DataFrame:
     """Value amounts at the newest rate of each asset, whatever the row's period."""
     ticks = unit_rate_ticks(rates, metadata)

@@ -21,7 +21,7 @@ assumed, and cursors are advanced only after the data they cover is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,18 +118,19 @@ def _day_of(period_col, timeframe):
     return period_col if timeframe_name(timeframe) == "daily" else F.floor(period_col / F.lit(24)).cast("long")
 
 
+def _sorted_by_address(df: DataFrame, partition: str) -> DataFrameWriter:
+    """A writer of files sorted by contract, so that a query for one contract skips most of what they hold."""
+    sized = df.hint("rebalance", partition).sortWithinPartitions(partition, "address")
+    return sized.write.mode("overwrite").option("parquet.bloom.filter.enabled#address", "true").partitionBy(partition)
+
+
 def write_stats(stats: DataFrame, store: str, timeframe, whole: bool = False) -> None:
     """Store stats rows, replacing the days they cover, or the ``whole`` table; each row stamped with its load time."""
     stamped = stats.select(*STATS_COLUMNS).withColumn("creation_date", F.current_timestamp()).withColumn(
         "day", _day_of(F.col("period"), timeframe)
     )
-    (
-        stamped.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy("day")
-        .parquet(stats_path(store, timeframe))
-    )
+    mode = "static" if whole else "dynamic"
+    _sorted_by_address(stamped, "day").option("partitionOverwriteMode", mode).parquet(stats_path(store, timeframe))
 
 
 def read_stats(spark: SparkSession, store: str, timeframe, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -164,17 +165,19 @@ def full_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     spark = ledger.spark
     # The rollup and its cursor both read the legs: materialise them once.
     legs = cut_lineage(ledger.legs)
-    newest, cursor = _newest_and_cursor(flows.period_marks(legs, timeframe))
+    oldest, newest, cursor = _span_and_cursor(flows.period_marks(legs, timeframe))
     merged = flows.merge_flows(legs, timeframe).where(F.col("period") < newest)
-    write_stats(flows.valued_stats(merged, ledger.unit_ticks, timeframe), store, timeframe)
+    write_stats(flows.valued_stats(merged, ledger.unit_ticks, timeframe, (oldest, newest)), store, timeframe)
     write_cursor(spark, store, timeframe, cursor)
     return read_stats(spark, store, timeframe)
 
 
-def _newest_and_cursor(marks: DataFrame) -> tuple[int, int]:
-    """The newest period, which is still open, and the greatest response id of those before it."""
-    newest = marks.agg(F.max("period")).first()[0] or 0
-    return newest, marks.where(F.col("period") < newest).agg(F.max("last_response_id")).first()[0] or 0
+def _span_and_cursor(marks: DataFrame) -> tuple[int, int, int]:
+    """The oldest period, the newest, which is still open, and the greatest response id of those before it."""
+    marks = cut_lineage(marks)
+    oldest, newest = marks.agg(F.min("period"), F.max("period")).first()
+    cursor = marks.where(F.col("period") < F.lit(newest)).agg(F.max("last_response_id")).first()[0]
+    return oldest or 0, newest or 0, cursor or 0
 
 
 def _repriced_days(spark: SparkSession, store: str, timeframe, before: DataFrame, now: DataFrame) -> DataFrame:
@@ -226,8 +229,9 @@ def incremental_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     following = (version + 1) % 2
     for name, rows in (("_periods", marks), ("_rates", ticks)):
         rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/{timeframe_name(timeframe)}/{following}")
-    newest, cursor = _newest_and_cursor(marks)
-    write_stats(flows.valued_stats(merged.where(F.col("period") < newest), ticks, timeframe), store, timeframe)
+    _, newest, cursor = _span_and_cursor(marks)
+    oldest = merged.agg(F.min("period")).first()[0]
+    write_stats(flows.valued_stats(merged.where(F.col("period") < newest), ticks, timeframe, (oldest, newest)), store, timeframe)
     write_cursor(spark, store, timeframe, cursor, batch, following)
     return read_stats(spark, store, timeframe)
 
@@ -282,15 +286,8 @@ def write_legs(legs: DataFrame, path: str) -> DataFrame:
 
 def write_snapshots(snapshots: DataFrame, store: str) -> None:
     """Store snapshot hours, replacing only the hours present in ``snapshots``."""
-    (
-        snapshots.select(*SNAPSHOT_COLUMNS)
-        .withColumn("creation_date", F.current_timestamp())
-        .hint("rebalance", "period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(snapshots_path(store))
-    )
+    stamped = snapshots.select(*SNAPSHOT_COLUMNS).withColumn("creation_date", F.current_timestamp())
+    _sorted_by_address(stamped, "period").option("partitionOverwriteMode", "dynamic").parquet(snapshots_path(store))
 
 
 def read_snapshots(spark: SparkSession, store: str, first: int | None = None, last: int | None = None) -> DataFrame:
