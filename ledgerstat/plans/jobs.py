@@ -221,9 +221,7 @@ def incremental_rollup(ledger: Ledger, store: str, timeframe) -> DataFrame:
     if not days:
         return read_stats(spark, store, timeframe)
 
-    # A feed file that was replaced brings its old rows again, and with them some legs.
-    legs = log.legs(upto=batch, days=sorted(days)).distinct()
-    merged = cut_lineage(flows.merge_flows(legs, timeframe))
+    merged = cut_lineage(flows.merge_flows(log.legs(upto=batch, days=sorted(days)), timeframe))
     marks = marks.where(~_day_of(F.col("period"), timeframe).isin(sorted(days))).unionByName(
         merged.groupBy("period").agg(F.max("last_response_id").alias("last_response_id")))
     following = (version + 1) % 2

@@ -83,7 +83,7 @@ class LegStore:
         A batch may be repeated with the same rows, or with more, until the next one is taken in.
         """
         calls = self._with_kept("responses", responses, batch, first)
-        dates = cut_lineage(self._with_kept("units", units, batch, first))
+        dates = self._with_kept("units", units, batch, first)
         outs = cut_lineage(self._with_kept("outputs", outputs, batch, first))
         dated = dates.select(F.col("unit").alias("trigger_unit"), F.col("timestamp").alias("ts"), "new_units")
         calls = cut_lineage(calls.join(dated, "trigger_unit", "left"))

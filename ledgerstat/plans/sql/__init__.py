@@ -26,6 +26,8 @@ def reference_sql(name: str, **params) -> str:
         "ledger_legs": lambda: reference_sql("ledger_legs"),
         "unit_rate_ticks": lambda: reference_sql("unit_rate_ticks"),
         "priced_legs": lambda: reference_sql("priced_legs"),
+        "unit_rates": lambda: reference_sql("unit_rates"),
+        "april_snapshots": lambda: reference_sql("snapshots", first=475536, last=476255),
         "flow_stats_hourly": lambda: reference_sql("flow_stats", length=3600),
         "flow_stats_daily": lambda: reference_sql("flow_stats", length=86400),
         "round_in": lambda: _round_cents("amount_in * unit_rate"),
