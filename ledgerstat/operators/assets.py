@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,11 +113,18 @@ def resolve_asset(spark: SparkSession, metadata: DataFrame, definitions: DataFra
     return resolve_assets(one, metadata, definitions).first()["asset"]
 
 
+def _folded(text: Column) -> Column:
+    """Simple case folding: lower case, with one letter for those that it leaves apart, such as the two small sigmas."""
+    apart = [c for c in map(chr, range(sys.maxunicode + 1)) if c.lower() == c != c.casefold() and len(c.casefold()) == 1]
+    # Three letters that fold to one letter, but have longer forms in Python's full folding.
+    more = {"\u1fd3": "\u0390", "\u1fe3": "\u03b0", "\ufb05": "\ufb06"}
+    return F.translate(F.lower(text), "".join([*apart, *more]), "".join([*(c.casefold() for c in apart), *more.values()]))
+
+
 def symbol_collisions(metadata: DataFrame) -> DataFrame:
     """Symbols naming more than one asset, exactly or up to case and surrounding white space."""
     named = newest_registrations(metadata).where(F.col("name").isNotNull())
-    # Lower case writes a capital sigma in two ways, by its place in the word; folding knows only one.
-    key = F.translate(F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")), "\u03c2", "\u03c3")
+    key = _folded(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""))
     grouped = named.groupBy(key.alias("key")).agg(
         F.count("asset").alias("assets"),
         F.count_distinct("name").alias("exact_names"),

@@ -4,79 +4,69 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RESPONSE_COLUMNS = ["response_id", "contract", "trigger_address", "trigger_unit", "response_unit", "bounced", "response", "creation_date"]
 OUTPUT_COLUMNS = ["unit", "message_index", "output_index", "address", "asset", "amount"]
-ISSUE_COLUMNS = ["table_name", "row_key", "reason"]
+ISSUES_SCHEMA = "table_name string, row_key string, reason string"
 
 
 def _output_key():
     return F.concat_ws(":", F.col("unit"), F.col("message_index").cast("string"), F.col("output_index").cast("string"))
 
 
-def response_issues(responses: DataFrame, units: DataFrame) -> DataFrame:
-    """(row_key, reason, row columns) for each distinct offending response row."""
-    rows = responses.select(*RESPONSE_COLUMNS).distinct()
-    known = units.select(F.col("unit").alias("trigger_unit")).distinct()
-    missing = rows.join(known, "trigger_unit", "left_anti").withColumn("reason", F.lit("missing_trigger_unit"))
-    bad = rows.where(~F.col("bounced").isin(0, 1) | F.col("bounced").isNull()).withColumn("reason", F.lit("bad_bounced"))
-    versions = rows.groupBy("response_id").agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1)
-    conflicting = rows.join(versions.select("response_id"), "response_id", "left_semi").withColumn(
-        "reason", F.lit("conflicting_response")
-    )
-    out = missing.unionByName(bad).unionByName(conflicting)
-    return out.withColumn("row_key", F.col("response_id").cast("string"))
-
-
-def output_issues(outputs: DataFrame) -> DataFrame:
-    rows = outputs.select(*OUTPUT_COLUMNS).distinct()
-    bad = rows.where(~(F.col("amount") > 0) | F.col("amount").isNull()).withColumn("reason", F.lit("bad_amount"))
-    versions = rows.groupBy("unit", "message_index", "output_index").agg(F.count(F.lit(1)).alias("_v")).where(
-        F.col("_v") > 1
-    )
-    conflicting = rows.join(
-        versions.select("unit", "message_index", "output_index"), ["unit", "message_index", "output_index"], "left_semi"
-    ).withColumn("reason", F.lit("conflicting_output"))
-    return bad.unionByName(conflicting).withColumn("row_key", _output_key())
+def _broken_rows() -> dict:
+    """For each feed, the key of a row, the fault that a row can have by itself, and when it has it."""
+    return {
+        "responses": (F.col("response_id").cast("string"), "bad_bounced", ~F.coalesce(F.col("bounced").isin(0, 1), F.lit(False))),
+        "outputs": (_output_key(), "bad_amount", ~F.coalesce(F.col("amount") > 0, F.lit(False))),
+    }
+
+
+def row_issues(feed: DataFrame, name: str) -> DataFrame:
+    """Rows of one feed that are unusable whatever else arrives; works on streams too."""
+    key, reason, broken = _broken_rows()[name]
+    return feed.where(broken).select(F.lit(name).alias("table_name"), key.alias("row_key"), F.lit(reason).alias("reason"))
+
+
+def cross_row_issues(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Rows that are unusable because of what other rows say, or because their trigger unit is missing."""
+    known = units.select(F.col("unit").alias("trigger_unit"))
+    missing = responses.select("response_id", "trigger_unit").join(known, "trigger_unit", "left_anti")
+    found = [missing.select(F.lit("responses").alias("table_name"), F.col("response_id").cast("string").alias("row_key"), F.lit("missing_trigger_unit").alias("reason"))]
+    for name, feed, columns, keys, reason in (
+        ("responses", responses, RESPONSE_COLUMNS, ["response_id"], "conflicting_response"),
+        ("outputs", outputs, OUTPUT_COLUMNS, ["unit", "message_index", "output_index"], "conflicting_output"),
+    ):
+        versions = feed.select(*columns).distinct().groupBy(*keys).count().where("count > 1")
+        found.append(versions.select(F.lit(name).alias("table_name"), _broken_rows()[name][0].alias("row_key"), F.lit(reason).alias("reason")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def validate_ledger(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every distinct raw row a rollup cannot use, once per broken rule."""
-    r = response_issues(responses, units).select(F.lit("responses").alias("table_name"), "row_key", "reason")
-    o = output_issues(outputs).select(F.lit("outputs").alias("table_name"), "row_key", "reason")
-    return r.unionByName(o).distinct()
+    alone = row_issues(responses, "responses").unionByName(row_issues(outputs, "outputs"))
+    return alone.unionByName(cross_row_issues(responses, units, outputs)).distinct()
 
 
 def ingest_summary(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Per feed: rows read, repeated copies, quarantined distinct rows and rows kept."""
-    def counts(df: DataFrame, name: str, quarantined: DataFrame) -> DataFrame:
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        q = quarantined.agg(F.count(F.lit(1)).alias("quarantined"))
-        return df.sparkSession.range(1).select(
-            F.lit(name).alias("table_name"),
-            read.select("rows_read").scalar().alias("rows_read"),
-            distinct.select("_distinct").scalar().alias("_distinct"),
-            q.select("quarantined").scalar().alias("quarantined"),
-        )
-
-    r = responses.select(*RESPONSE_COLUMNS)
-    known = units.select(F.col("unit").alias("trigger_unit")).distinct()
-    r_bad = r.distinct().join(known, "trigger_unit", "left_anti").unionByName(
-        r.distinct().where(~F.col("bounced").isin(0, 1) | F.col("bounced").isNull())
-    ).distinct()
-    u = units.select("unit", "timestamp", "main_chain_index")
-    u_bad = u.distinct().where(F.col("timestamp").isNull())
-    o = outputs.select(*OUTPUT_COLUMNS)
-    o_bad = o.distinct().where(~(F.col("amount") > 0) | F.col("amount").isNull())
-    parts = [counts(r, "responses", r_bad), counts(u, "units", u_bad), counts(o, "outputs", o_bad)]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select(
-        "table_name", "rows_read", (F.col("rows_read") - F.col("_distinct")).alias("repeated_rows"), "quarantined",
-        (F.col("_distinct") - F.col("quarantined")).alias("rows_kept"),
-    )
+    """Per feed: rows read, repeated copies, quarantined distinct rows and rows kept; each feed is read once."""
+    def counts(df: DataFrame, name: str, columns: list[str], bad: Column, known: DataFrame | None = None) -> DataFrame:
+        kinds = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+        kinds = kinds if known is None else kinds.join(known, "trigger_unit", "left")
+        total = lambda column: F.coalesce(column, F.lit(0).cast("long"))
+        return kinds.agg(total(F.sum("n")).alias("rows_read"), F.count(F.lit(1)).alias("kinds"), F.count_if(bad).alias("quarantined")).select(
+            F.lit(name).alias("table_name"), "rows_read", (F.col("rows_read") - F.col("kinds")).alias("repeated_rows"), "quarantined",
+            (F.col("kinds") - F.col("quarantined")).alias("rows_kept"))
+
+    known = units.select(F.col("unit").alias("trigger_unit")).distinct().withColumn("known", F.lit(True))
+    broken = _broken_rows()
+    return reduce(DataFrame.unionByName, [
+        counts(responses, "responses", RESPONSE_COLUMNS, broken["responses"][2] | F.col("known").isNull(), known),
+        counts(units, "units", ["unit", "timestamp", "main_chain_index"], F.col("timestamp").isNull()),
+        counts(outputs, "outputs", OUTPUT_COLUMNS, broken["outputs"][2]),
+    ])
 
 
 def clean_feeds(responses: DataFrame, units: DataFrame, outputs: DataFrame) -> dict[str, DataFrame]:

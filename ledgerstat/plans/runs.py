@@ -300,13 +300,11 @@ def top_contracts_combined(
 def top_contracts(
     spark, root, metric="usd_amount_in", start=None, end=None, timeframe="hourly", asset=ALL, limit=None, now=None, store=None,
 ) -> DataFrame:
-    """Without bounds, the period before ``now`` (epoch seconds), or the newest closed one when ``now`` isn't given."""
+    """Without bounds, the period before ``now`` (epoch seconds), by default the ledger's own clock."""
     ledger = _ledger(spark, root)
-    store = _with_stats(ledger, timeframe, store)
     if start is None and end is None:
-        newest = lambda: jobs.read_stats(spark, store, timeframe).agg(F.max("period")).first()[0] or 0
-        start = end = newest() if now is None else previous_period(timeframe, now)
-    stats = jobs.read_stats(spark, store, timeframe, start, end)
+        start = end = previous_period(timeframe, ledger.clock() if now is None else now)
+    stats = _stats(ledger, timeframe, store, start, end)
     return api.top_contracts(stats, ledger.t.asset_metadata, metric, *_range(start, end), ledger.resolve(asset), limit)
 
 
@@ -553,15 +551,17 @@ def stream_balance_snapshots(spark, root, delay_seconds=3600, first_hour=DEFAULT
 
 
 def stream_validate_ledger(spark, root) -> DataFrame:
-    """Log the three feeds as streams, then quarantine over everything that arrived."""
+    """Quarantine rows as they arrive, log the feeds, then add what only the feeds together show."""
     work = new_work_path(spark, "stream")
-    logs = {}
+    logs, alone, running = {}, [], []
     for name in ("units", "outputs", "responses"):
         logs[name] = f"{work}/log_{name}"
-        ledger_stream.start_feed_log(
-            spark, _feed_glob(root, name), name, logs[name], f"{work}/_checkpoints/log_{name}"
-        ).awaitTermination()
-    issues = ledger_stream.validate_logged_feeds(spark, logs)
+        running.append(ledger_stream.start_feed_log(spark, _feed_glob(root, name), name, logs[name], f"{work}/_checkpoints/log_{name}"))
+        if name != "units":
+            alone.append(f"{work}/unusable_{name}")
+            running.append(ledger_stream.start_row_checks(spark, _feed_glob(root, name), name, alone[-1], f"{work}/_checkpoints/unusable_{name}"))
+    for query in running:
+        query.awaitTermination()
     path = f"{work}/quarantine"
-    issues.write.mode("overwrite").parquet(path)
+    ledger_stream.quarantined(spark, alone, logs).write.parquet(path)
     return spark.read.parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstat.functions.money import sum_usd
 from ledgerstat.functions.periods import period_start
-from ledgerstat.operators import balances, flows
+from ledgerstat.operators import balances, flows, quality
 from ledgerstat.operators.legs import LEG_COLUMNS
 from ledgerstat.operators.ranking import rank_within
 from ledgerstat.operators.rates import price_at_period_end
@@ -202,13 +202,24 @@ def start_feed_log(spark: SparkSession, feed_path: str, name: str, log_path: str
     )
 
 
-def validate_logged_feeds(spark: SparkSession, logs: dict[str, str]) -> DataFrame:
-    """Quarantine rows over the logged feeds.
+def start_row_checks(spark: SparkSession, feed_path: str, name: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+    """Append rows of a feed that are unusable by themselves to the quarantine table in the batch in which they arrive."""
+    return (
+        quality.row_issues(read_feed_stream(spark, feed_path, name), name)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def quarantined(spark: SparkSession, quarantine_paths: list[str], logs: dict[str, str]) -> DataFrame:
+    """Rows quarantined on arrival, and those that the logged feeds show to be unusable together.
 
     A response counts as missing its trigger unit only against every unit
-    logged so far, so this runs once the input has been processed.
+    logged so far, so this is asked once the input has been processed.
     """
-    from ledgerstat.operators.quality import validate_ledger
-
     read = {n: spark.read.schema(FEED_SCHEMAS[n]).parquet(p) for n, p in logs.items()}
-    return validate_ledger(read["responses"], read["units"], read["outputs"])
+    alone = spark.read.schema(quality.ISSUES_SCHEMA).parquet(*quarantine_paths)
+    return alone.unionByName(quality.cross_row_issues(read["responses"], read["units"], read["outputs"])).distinct()

@@ -73,7 +73,7 @@ SIMPLE = ["inflow", "outflow", "bounce_rates", "daily_active_callers", "price_co
           "bounce_reasons", "contract_daily_retention", "caller_asset_mix", "caller_profit", "swap_implied_prices",
           "closed_periods", "missing_assets", "unit_rates", "value_in_usd", "value_in_usd_asof", "contract_net_flow", "asset_volume_series",
           "daily_contract_ranks", "top_contracts_per_asset", "stats_reconciliation", "contract_payment_edges", "response_latency",
-          "responses_since", "validate_ledger", "tvl_history", "tvl_change_leaders", "asset_tvl_share"]
+          "responses_since", "validate_ledger", "ingest_ledger", "tvl_history", "tvl_change_leaders", "asset_tvl_share"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

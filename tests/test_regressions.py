@@ -100,6 +100,15 @@ def test_sigma_at_the_end_of_a_symbol(spark):
     assert [(r.assets, r.exact_names) for r in found] == [(3, 3)]
 
 
+def test_letters_that_lower_case_leaves_apart(spark):
+    # Micro sign and Greek mu, long and round s, two forms of beta: the same letters but for case.
+    names = ["\u00b5BTC", "\u03bcbtc", "\u017fun", "Sun", "\u03d0x", "\u0392X", "\u00df", "ss"]
+    t = tables(spark)
+    rows = [(f"a{i}", name, 0, "R", ts(0)) for i, name in enumerate(names)]
+    found = assets.symbol_collisions(spark.createDataFrame(rows, t.asset_metadata.schema)).collect()
+    assert sorted((r.key, r.assets) for r in found) == [("sun", 2), ("\u03b2x", 2), ("\u03bcbtc", 2)]
+
+
 def test_quarantined_rows_keep_their_values(spark):
     # Deliberately broken: an output of nothing, made up for the test.
     t = tables(spark, (), [("T5", 0, 9, "B", "X", 0)])
