@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import Packed, table
+from ledgerstat.llm.text import Packed, free_name, table
 from ledgerstat.session import cut_lineage
 
 #: Shares in proportion to size to this power: small sources gain, large ones lose.
@@ -60,16 +60,18 @@ def mixed(
     """The rows of ``docs``, each as often as drawn, in random order.
 
     ``copy_col`` names a further column that numbers a row's copies from 1.
-    Rows that repeat an id are drawn alike. NULL or empty texts count as one
+    Rows that repeat an id are drawn alike, and so are rows without an id that
+    repeat a text. NULL or empty texts count as one
     character. No rows, or weights for none of the sources, give no rows.
     """
     steps = cut_lineage(poisson_steps(source_rates(docs, source_col, text_col, weights, temperature)))
     if steps.count() <= BROADCAST_SOURCES:
         steps = F.broadcast(steps)
-    packed = Packed(docs.withColumn("_source", F.col(source_col)), id_col, text_col)
-    packed.names.remove("_source")
-    drawn = packed.df.join(steps, packed.df["_others._source"].eqNullSafe(steps["source"]))
-    spread = lambda *more: F.xxhash64("_id", F.lit(seed), *more)
+    own_source = free_name(docs, "_source")
+    packed = Packed(docs.withColumn(own_source, F.col(source_col)), id_col, text_col)
+    packed.names.remove(own_source)
+    drawn = packed.df.join(steps, packed.df["_others"][own_source].eqNullSafe(steps["source"]))
+    spread = lambda *more: F.when(F.col("_id").isNull(), F.xxhash64("_text", F.lit(seed), *more)).otherwise(F.xxhash64("_id", F.lit(seed), *more))
     uniform = (F.shiftrightunsigned(spread(), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     copies = F.size(F.filter("steps", lambda upto: upto < F.col("_at")))
     drawn = drawn.withColumn("_at", uniform).withColumn("_copies", copies).where("_copies > 0")

@@ -1,10 +1,11 @@
 """Document fingerprints whose likeness falls with edit distance: order MinHash.
 
-Every run of two words is a k-mer, numbered among its repeats. Hashing deals
-the k-mers to 32 bins; in each bin the two with the smallest hashes are
-selected, put back in text order, and hashed as a tuple. Two texts agree in a
-bin only if the same k-mers won there and stand in the same order, so moved
-passages lower the likeness as changed ones do, which a plain MinHash misses.
+Every run of two words, or of two characters in texts without spaces, is a
+k-mer, numbered among its repeats. Hashing deals the k-mers to 32 bins; in
+each bin the two with the smallest hashes are selected, put back in text
+order, and hashed as a tuple. Two texts agree in a bin only if the same k-mers
+won there and stand in the same order, so moved passages lower the likeness as
+changed ones do, which a plain MinHash misses.
 
 All of it is array functions on one row: no k-mer leaves its document.
 """
@@ -19,6 +20,8 @@ from ledgerstat.session import cut_lineage
 
 #: Sorted arrays hold one number a k-mer: bin (5 bits), rest of the hash (29), position (30).
 BIN_BITS, REST_BITS, PLACE_BITS = 5, 29, 30
+#: Texts with more characters a word than this, as in scripts without spaces, are taken character by character.
+LONG_WORDS = 16
 PLACE = (1 << PLACE_BITS) - 1
 REST = (1 << REST_BITS) - 1
 
@@ -34,7 +37,9 @@ def with_signature(df: DataFrame, text: str, out: str) -> DataFrame:
     """
     place, others = F.lit(PLACE), F.lit(~PLACE)
     words, kmers = F.col("_w"), F.col("_k")
-    df = df.withColumn("_w", F.split(F.coalesce(F.col(text), F.lit("")), f"{SPACE}+"))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    df = df.withColumn("_w", F.split(whole, f"{SPACE}+"))
+    df = df.withColumn("_w", F.when(F.char_length(whole) > LONG_WORDS * F.size("_w"), F.split(whole, "")).otherwise(F.col("_w")))
     df = df.withColumn("_k", F.sort_array(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)).bitwiseAND(others).bitwiseOR(i))))
     occurrence = lambda k, i: run_offset(kmers, i, lambda other: other.bitwiseAND(others) == k.bitwiseAND(others))
     df = df.withColumn("_k", F.sort_array(F.transform(

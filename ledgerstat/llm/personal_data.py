@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstat.llm.text import NOT_WORD, Packed, table
+from ledgerstat.llm.text import NOT_WORD, ROW, Packed, keyed, table, unkeyed
 from ledgerstat.session import cut_lineage
 
 #: What to look for, in the order of reports. Possessive repeats and look-behinds
@@ -185,13 +185,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return joined.select("doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", outside)).alias("spans"))
 
 
-def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sanitised(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with protected values replaced by their kind in brackets, telling terms by ``[term]`` or nothing.
 
-    Where spans overlap, the first to start stands for all. Ids must be unique; rows without one come back as they are.
+    Where spans overlap, the first to start stands for all. Each row is treated by itself, whether its id is NULL, repeated or neither.
     """
-    packed = Packed(docs, id_col, text_col)
-    found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).select(F.col("doc_id").alias("_found"), "spans")
+    rows = keyed(docs)
+    packed = Packed(rows, ROW, text_col)
+    found = find_personal_data(rows, ROW, text_col).where(F.size("spans") > 0).select(F.col("doc_id").alias("_found"), "spans")
     joined = packed.df.join(found, packed.df["_id"] == found["_found"], "left")
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
@@ -203,7 +204,7 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
     rest = lambda acc: F.concat(acc["out"], F.substring("_text", acc["at"] + 1, F.char_length("_text")))
     text = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put, rest)
-    return packed.unpacked(joined.withColumn("_text", F.when(F.col("spans").isNull(), F.col("_text")).otherwise(text)))
+    return unkeyed(packed.unpacked(joined.withColumn("_text", F.when(F.col("spans").isNull(), F.col("_text")).otherwise(text))))
 
 
 def personal_data_query(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,7 @@ def anchors(bits: Column) -> Column:
     return F.array_union(F.array(bits.bitwiseXOR(F.get(bit, s))), two)
 
 
-def spanning_links(bits: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+def spanning_links(bits: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join all members of each cluster of fingerprints, one fewer than it has members."""
     left, links = np.ones(len(bits), bool), []
     for start in range(len(bits)):
@@ -86,7 +86,7 @@ def spanning_links(bits: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tup
             at = stack.pop()
             near = np.flatnonzero(left & (np.bitwise_count(bits ^ bits[at]) <= max_bits))
             left[near] = False
-            links += [(int(ids[at]), int(ids[j])) for j in near]
+            links += [(int(bits[at]), int(bits[j])) for j in near]
             stack += near.tolist()
     return links
 
@@ -99,29 +99,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprints are merged first, so a group of copies counts as one member.
     NULL texts count as empty; documents without words are linked to each
     other. Rows repeating an id are rows of one document. A row without an id
-    belongs to its fingerprint's component and never names one.
+    links others like any row and never names a component; one of such rows
+    alone has no name.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, words))
     members = cut_lineage(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
 
     @F.pandas_udf("array<struct<a: long, b: long>>")
     def linked(groups: pd.Series) -> pd.Series:
-        found = []
-        for g in groups:
-            rows = [(r["bits"], r["first_id"]) for r in g]
-            bits, ids = np.array(rows, np.int64).T
-            found.append([{"a": a, "b": b} for a, b in spanning_links(bits, ids, MAX_BITS)])
-        return pd.Series(found)
+        return groups.map(lambda bits: [{"a": a, "b": b} for a, b in spanning_links(bits, MAX_BITS)])
 
     met = (
-        members.where("first_id is not null")
-        .select(F.struct("bits", "first_id").alias("member"), F.explode_outer(anchors(F.col("bits"))).alias("anchor"))
-        .groupBy("anchor").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
+        members.select("bits", F.explode_outer(anchors(F.col("bits"))).alias("anchor"))
+        .groupBy("anchor").agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1)
     )
     links = met.select(F.explode(linked("members")).alias("l")).select("l.a", "l.b")
-    roots = connected_components(links, "a", "b")
-    named = members.join(roots, members["first_id"] == roots["node"], "left").select(
-        "bits", F.coalesce("component", "first_id").alias("component_id"))
+    # Fingerprints are linked, not ids, so that rows without an id connect others too.
+    roots = cut_lineage(members.join(connected_components(links, "a", "b"), F.col("bits") == F.col("node")).select("bits", "component", "first_id"))
+    names = roots.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    grouped = roots.join(names, "component").select(F.col("bits").alias("of"), "component_id")
+    named = members.join(grouped, F.col("bits") == F.col("of"), "left").select(
+        "bits", F.when(F.col("of").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"))
     return prints.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -78,15 +78,32 @@ class Packed:
         return df.select(*[own.get(c, F.col("_others")[c]).alias(c) for c in self.names], *more)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+#: What a column of a table's own is called while the rows have numbers, should it have their name.
+ROW_GIVEN = "_row_key_given"
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for every row, whatever its id.
 
     The rows are stored with their numbers, as a second reading could deal others.
     """
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    return stored(docs.withColumnRenamed(ROW, ROW_GIVEN).withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def unkeyed(rows: DataFrame) -> DataFrame:
+    """Rows as from ``keyed`` without their numbers."""
+    return rows.drop(ROW).withColumnRenamed(ROW_GIVEN, ROW)
 
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents of ``rows``, as from ``keyed``, but for those whose numbers are in ``gone`` (one column)."""
     gone = gone.toDF("_gone")
-    return rows.join(gone, rows[ROW] == gone["_gone"], "left_anti").drop(ROW)
+    return unkeyed(rows.join(gone, rows[ROW] == gone["_gone"], "left_anti"))
