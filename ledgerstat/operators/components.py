@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstat.session import cut_lineage
+from ledgerstat.session import cut_lineage, stored
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:
-    """Per ``a``, the smallest of itself and its neighbours ``b``."""
-    return pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    """Per ``a``, the smallest of itself and its neighbours ``b``.
+
+    It is stored, so that Spark knows its size before the join that follows,
+    and needn't bring all edges of a hub together in one task.
+    """
+    return stored(pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "smallest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
