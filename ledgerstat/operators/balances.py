@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstat.functions.money import CENTS
 from ledgerstat.operators.rates import price_by_grid, price_columns, rate_grid
 from ledgerstat.operators.sequence import with_next_time
-from ledgerstat.settings import BASE_BALANCE_ASSET, HOUR_SECONDS
+from ledgerstat.settings import BASE_BALANCE_ASSET, DAY_SECONDS, HOUR_SECONDS
 
 SNAPSHOT_COLUMNS = ["period", "date", "address", "asset", "balance", "usd_balance"]
 # Hours per bucket when carrying balances forward (30 days).
 CARRY_BUCKET_HOURS = 720
-_MICROS_PER_HOUR = HOUR_SECONDS * 1_000_000
 
 
 def base_as_null(asset):
@@ -64,16 +64,17 @@ def balance_snapshot(updates: DataFrame, definitions: DataFrame, unit_ticks: Dat
     return priced.select(*SNAPSHOT_COLUMNS)
 
 
-def hourly_balances(updates: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+def hourly_balances(updates: DataFrame, first_hour: int, last_hour: int, length: int = HOUR_SECONDS) -> DataFrame:
     """Balance of every (address, asset) at the start of each hour in [first, last], carried forward.
 
     Updates are reduced to the last one per (address, asset, first hour it is
     visible in), so a hot contract costs at most one row per hour; each
-    value then covers the hours until the pair's next visible value.
+    value then covers the hours until the pair's next visible value. Another
+    ``length`` in seconds makes periods of that length of the hours.
     """
-    visible = F.ceil(F.unix_micros(F.col("updated_at")) / F.lit(_MICROS_PER_HOUR)).cast("long")
+    visible = F.ceil(F.unix_micros(F.col("updated_at")) / F.lit(length * 1_000_000)).cast("long")
     per_hour = (
-        updates.where(F.col("updated_at") <= F.timestamp_seconds(F.lit(int(last_hour) * HOUR_SECONDS)))
+        updates.where(F.col("updated_at") <= F.timestamp_seconds(F.lit(int(last_hour) * length)))
         .groupBy("address", "asset", visible.alias("from_hour"))
         .agg(F.max_by("balance", "updated_at").alias("balance"))
     )
@@ -95,3 +96,28 @@ def snapshot_history(
     grid = rate_grid(unit_ticks, HOUR_SECONDS, first_hour, last_hour)
     priced = price_by_grid(snap, grid, F.col("period"), {"usd_balance": "balance"})
     return priced.select(*SNAPSHOT_COLUMNS)
+
+
+def tvl_change_causes(updates: DataFrame, definitions: DataFrame, unit_ticks: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """Each day's change in USD value per contract and asset, split into what payments and what prices caused.
+
+    Prices moved what was held when the day opened; the rest of the change
+    came from deposits and withdrawals, at the day's closing price. A value is
+    NULL if its price is missing, and so is a difference of such values.
+    """
+    first_day, last_day = int(first_day), int(last_day)
+    held = exclude_self_issued(hourly_balances(updates, first_day, last_day + 1, DAY_SECONDS), definitions)
+    # What a day closes with, the next one opens with.
+    sides = held.select("address", "asset", F.inline(F.array(
+        F.struct((F.col("period") - 1).alias("day"), F.col("balance").alias("closing"), F.lit(None).cast("long").alias("opening")),
+        F.struct(F.col("period").alias("day"), F.lit(None).cast("long").alias("closing"), F.col("balance").alias("opening")))))
+    days = sides.where(F.col("day").between(first_day, last_day)).groupBy("day", "address", "asset").agg(
+        F.max("closing").alias("closing_balance"), F.coalesce(F.max("opening"), F.lit(0).cast("long")).alias("opening_balance")
+    ).where("closing_balance is not null")
+    grid = rate_grid(unit_ticks, DAY_SECONDS, first_day, last_day + 1)
+    priced = price_by_grid(days, grid, F.col("day"), {"usd_opening": "opening_balance"})
+    priced = price_by_grid(priced, grid, F.col("day") + 1, {"usd_closing": "closing_balance", "usd_between": "opening_balance"})
+    less = lambda a, b: (F.col(a).cast(CENTS) - F.col(b).cast(CENTS)).cast("double")
+    return priced.select(
+        "day", "address", "asset", "opening_balance", "closing_balance", "usd_opening", "usd_closing",
+        less("usd_closing", "usd_between").alias("usd_from_balances"), less("usd_between", "usd_opening").alias("usd_from_prices"))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstat.functions.money import CENTS
-from ledgerstat.operators.rates import price_columns
+from ledgerstat.operators.flows import closed_only
+from ledgerstat.operators.rates import price_at_period_end, price_columns
+from ledgerstat.session import stored
 from ledgerstat.settings import DAY_SECONDS
 
 RETURN_DAYS = 7
@@ -96,3 +98,23 @@ def caller_profit(calls: DataFrame, addressed_legs: DataFrame, unit_ticks: DataF
         "caller", F.col("paid").cast("double").alias("usd_paid"), F.col("received").cast("double").alias("usd_received"),
         (F.col("received") - F.col("paid")).cast("double").alias("usd_net"), "unpriced_legs",
     )
+
+
+def round_trip_volume(addressed_legs: DataFrame, unit_ticks: DataFrame) -> DataFrame:
+    """Per closed day, contract and asset: how much callers paid in, and how much of it they got straight back.
+
+    A caller's round trip is the lesser of what it sent and what the contract
+    paid it that day, whichever call the payment answers.
+    """
+    sent = F.col("direction") == "in"
+    per_party = addressed_legs.groupBy(
+        F.floor(F.col("ts") / DAY_SECONDS).cast("long").alias("period"), F.col("contract").alias("address"), "asset",
+        F.when(sent, F.col("trigger_address")).otherwise(F.col("recipient")).alias("party"),
+    ).agg(F.sum(F.when(sent, F.col("amount"))).alias("sent"), F.coalesce(F.sum(F.when(~sent, F.col("amount"))), F.lit(0)).alias("returned"))
+    # Stored, as the newest day is asked for first.
+    per_party = closed_only(stored(per_party, "parties")).where("sent is not null").withColumn("back", F.least("sent", "returned"))
+    volume = per_party.groupBy("period", "address", "asset").agg(
+        F.sum("sent").alias("amount_in"), F.sum("back").alias("round_trip_amount"),
+        F.count("*").alias("callers"), F.count_if(F.col("back") > 0).alias("round_trip_callers"))
+    priced = price_at_period_end(volume, unit_ticks, "daily", {"usd_amount_in": "amount_in", "usd_round_trip": "round_trip_amount"})
+    return priced.withColumnRenamed("period", "day")

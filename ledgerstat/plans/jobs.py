@@ -62,6 +62,15 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("usd_balance", T.DoubleType()),
 ])
 STORED_SNAPSHOT_SCHEMA = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("creation_date", T.TimestampType())])
+ALERTS_SCHEMA = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("asset", T.StringType()),
+    T.StructField("alerted_at", T.TimestampType()),
+    T.StructField("peak", T.LongType()),
+    T.StructField("balance", T.LongType()),
+    T.StructField("lost", T.LongType()),
+    T.StructField("usd_lost", T.DoubleType()),
+])
 CATALOG_SCHEMA = T.StructType([
     T.StructField("asset", T.StringType()),
     T.StructField("name", T.StringType()),

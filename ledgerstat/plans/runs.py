@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstat.functions.periods import previous_period
-from ledgerstat.operators import assets, balances, flows, graph, models, quality, rates, sketches, swaps, tracing
+from ledgerstat.operators import assets, balances, flows, gains, graph, models, quality, rates, reported, settlements, sketches, swaps, tracing
 from ledgerstat.plans import api, callers, jobs, reports
 from ledgerstat.plans.leg_store import LegStore
 from ledgerstat.plans.ledger import DEFAULT_FIRST_HOUR, DEFAULT_LAST_HOUR, Ledger
-from ledgerstat.session import new_work_path, path_exists
+from ledgerstat.session import new_work_path, path_exists, stored
 from ledgerstat.settings import ALL
 from ledgerstat.streaming import ledger_stream
 
@@ -452,6 +452,37 @@ def trace_funds(spark, root, source=None, start=0) -> DataFrame:
     return tracing.trace_funds(t.responses, t.units, t.outputs, source, start)
 
 
+def caller_funding_groups(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return tracing.caller_funding_groups(ledger.t.responses, ledger.t.units, ledger.t.outputs, ledger.calls)
+
+
+def chain_settlements(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return settlements.chain_settlements(ledger.t.responses, ledger.t.units, ledger.t.outputs, ledger.unit_ticks)
+
+
+def realised_gains(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return gains.realised_gains(gains.settled_payments(ledger.t.responses, ledger.t.units, ledger.t.outputs), ledger.unit_ticks)
+
+
+def reported_values(spark, root) -> DataFrame:
+    """Write the decoded numbers, one row per call and name, and sum them up by day."""
+    t = _ledger(spark, root).t
+    return reported.reported_values(stored(reported.decoded_values(t.responses, t.units), "reported"))
+
+
+def round_trip_volume(spark, root) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return callers.round_trip_volume(ledger.addressed_legs, ledger.unit_ticks)
+
+
+def tvl_change_causes(spark, root, first_day=DEFAULT_FIRST_HOUR // 24, last_day=DEFAULT_LAST_HOUR // 24) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return balances.tvl_change_causes(ledger.t.balance_updates, ledger.t.asset_definitions, ledger.unit_ticks, first_day, last_day)
+
+
 def trigger_chains(spark, root) -> DataFrame:
     return graph.trigger_chains(_ledger(spark, root).t.responses)
 
@@ -550,6 +581,17 @@ def stream_balance_snapshots(spark, root, delay_seconds=3600, first_hour=DEFAULT
     return jobs._read_or_empty(spark, path, jobs.SNAPSHOT_SCHEMA).select(*balances.SNAPSHOT_COLUMNS)
 
 
+def stream_drain_alerts(spark, root, delay_seconds=60) -> DataFrame:
+    ledger = _ledger(spark, root)
+    work = new_work_path(spark, "stream")
+    q = ledger_stream.start_drain_alerts(
+        spark, _feed_glob(root, "balance_updates"), ledger.t.asset_definitions, ledger.unit_ticks,
+        f"{work}/recent_balances", f"{work}/alerts", f"{work}/_checkpoints/alerts", delay_seconds,
+    )
+    q.awaitTermination()
+    return jobs._read_or_empty(spark, f"{work}/alerts", jobs.ALERTS_SCHEMA).select(*jobs.ALERTS_SCHEMA.names)
+
+
 def stream_validate_ledger(spark, root) -> DataFrame:
     """Quarantine rows as they arrive, log the feeds, then add what only the feeds together show."""
     work = new_work_path(spark, "stream")

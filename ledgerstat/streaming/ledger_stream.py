@@ -12,6 +12,8 @@
   busy contract are spread over its callers.
 * :func:`start_snapshot_stream` keeps a table of the latest balances and
   writes the hourly snapshots whose start the watermark has passed.
+* :func:`start_drain_alerts` appends an alert whenever a contract loses at
+  least half of a holding within an hour.
 
 Every writer is idempotent per batch (a batch's own folder, or dynamic
 overwrite of the periods a batch emits), so a restart from the checkpoint
@@ -28,12 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstat.functions.money import sum_usd
 from ledgerstat.functions.periods import period_start
-from ledgerstat.operators import balances, flows, quality
+from ledgerstat.operators import balances, drains, flows, quality
 from ledgerstat.operators.legs import LEG_COLUMNS
 from ledgerstat.operators.ranking import rank_within
-from ledgerstat.operators.rates import price_at_period_end
+from ledgerstat.operators.rates import price_at_period_end, price_columns
 from ledgerstat.plans.leg_store import COLUMNS, LEGS_SCHEMA, LegStore
 from ledgerstat.sources.ledger import FEED_SCHEMAS, read_feed_stream
+from ledgerstat.session import stored
 from ledgerstat.settings import HOUR_SECONDS, period_seconds
 
 def start_legs_stream(
@@ -190,6 +193,59 @@ def start_snapshot_stream(
     )
 
 
+def start_drain_alerts(
+    spark: SparkSession,
+    updates_path: str,
+    definitions: DataFrame,
+    unit_ticks: DataFrame,
+    recent_path: str,
+    alerts_path: str,
+    checkpoint: str,
+    delay_seconds: int = 60,
+) -> StreamingQuery:
+    """Append an alert for each balance that drops to half of the last hour's peak or less.
+
+    An alert is given once the newest update is ``delay_seconds`` later than
+    its own; a fall that goes on alerts once. ``recent_path`` holds the last
+    hour's updates and each balance's one before, in two versions used by
+    turns. A batch reads one and leaves the other, and writes its alerts to a
+    folder of its own, so a batch repeated after a stop changes nothing.
+    """
+    updates = read_feed_stream(spark, updates_path, "balance_updates")
+    columns = FEED_SCHEMAS["balance_updates"].names
+    kept_schema = "address string, asset string, updated_at timestamp, balance long, known boolean"
+    at = F.unix_micros("updated_at")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows, done = batch.select(*columns), None
+        if batch_id:
+            kept = spark.read.schema(kept_schema).parquet(f"{recent_path}/{(batch_id - 1) % 2}")
+            newest = kept.agg(F.max(at)).first()[0]
+            if newest is not None:
+                done = newest - delay_seconds * 1_000_000
+                rows = rows.where(at > F.lit(done))
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        newest = rows.agg(F.max(at)).first()[0]
+        upto = (newest or 0) - delay_seconds * 1_000_000
+        flagged = stored(drains.with_drains(rows), "drains")
+        due = flagged.where("is_drain and not was_drain").where(at <= F.lit(upto))
+        if done is not None:
+            due = due.where(at > F.lit(done))
+        due = due.select("address", balances.base_as_null(F.col("asset")).alias("asset"), F.col("updated_at").alias("alerted_at"),
+                         "peak", "balance", (F.col("peak") - F.col("balance")).alias("lost"))
+        due = balances.exclude_self_issued(due, definitions)
+        priced = price_columns(due, unit_ticks, F.unix_seconds("alerted_at"), {"usd_lost": "lost"})
+        priced.select("address", "asset", "alerted_at", "peak", "balance", "lost", "usd_lost").write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+        drains.remembered(flagged, upto).write.mode("overwrite").parquet(f"{recent_path}/{batch_id % 2}")
+
+    return (
+        updates.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_feed_log(spark: SparkSession, feed_path: str, name: str, log_path: str, checkpoint: str) -> StreamingQuery:
     """Append a feed's new files to an exactly-once log table (file sink commit protocol)."""
     return (
