@@ -4,7 +4,8 @@
    only resemble an item if they share a shingle, so windows of an item's size
    are cut where such shingles stand: one window for each stretch in which the
    text follows an item, aligned with that item. All other windows have
-   similarity 0.
+   similarity 0. Items of fewer words are one shingle of their own length, and
+   are looked up among the shingles of that length.
 2. Each window gets a 64-bit SimHash. Items are indexed by the four 16-bit
    blocks of theirs, each with all values up to three bits away: two
    fingerprints that differ in at most 15 bits agree in some block up to three.
@@ -33,12 +34,16 @@ BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 
 
+def words_of(text: str) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), f"{NOT_WORD}+"), "")
+
+
 def shingles(df: DataFrame, text: str, out: str, words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``out``: the hashes of all runs of ``words`` words in lower case, in order.
 
     A text with fewer words has one shingle, the whole; one without words, none.
     """
-    df = df.withColumn("_words", F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), f"{NOT_WORD}+"), ""))
+    df = df.withColumn("_words", words_of(text))
     w = F.col("_words")
     hashes = F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, words)]))
     full = F.least(F.size(w), F.greatest(F.lit(1), F.size(w) - words + 1))
@@ -79,17 +84,23 @@ def benchmark_matches(
     """(doc_id, item_id, start_word, similarity): the best place of each item in each document that has it.
 
     Case, punctuation and white space don't matter. NULL or empty texts and
-    items match nothing; an item of fewer than five words matches documents
-    that consist of these words alone. Repeated items each match; rows that
+    items match nothing; an item of fewer than five words matches wherever
+    these words stand in a row. Repeated items each match; rows that
     repeat a document's id count as one document, rows without an id are left
     out. ``start_word`` counts from 0 and can be negative if the document
     starts inside the item.
     """
     items = shingles(benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text")), "item_text", "item")
-    items = cut_lineage(items.where(F.size("item") > 0).select("item_id", "item", simhash(F.col("item")).alias("item_bits")))
-    texts = shingles(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")).where("doc_id is not null"), "doc_text", "shingles")
-    blocks = 1 + (items.agg(F.sum(F.size("item"))).first()[0] or 0) // SHINGLE_BLOCK
-    windows = reduce(DataFrame.unionByName, [_windows(texts, items, k, blocks) for k in range(blocks)])
+    length = F.least(F.size(words_of("item_text")), F.lit(SHINGLE_WORDS)).alias("length")
+    items = cut_lineage(items.where(F.size("item") > 0).select("item_id", "item", simhash(F.col("item")).alias("item_bits"), length))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")).where("doc_id is not null")
+    # At most five lengths; a text is only cut into shingles of those that items have.
+    sizes = {r["length"]: r["n"] for r in items.groupBy("length").agg(F.sum(F.size("item")).alias("n")).collect()} or {SHINGLE_WORDS: 0}
+    found = []
+    for words, n in sorted(sizes.items()):
+        cut, own, blocks = shingles(texts, "doc_text", "shingles", words), items.where(F.col("length") == words), 1 + n // SHINGLE_BLOCK
+        found += [_windows(cut, own, k, blocks) for k in range(blocks)]
+    windows = reduce(DataFrame.unionByName, found)
     windows = cut_lineage(windows.select("*", simhash(F.col("window")).alias("bits")))
 
     near = F.lit([m for m in range(1 << BLOCK_BITS) if m.bit_count() <= BLOCK_RADIUS])

@@ -1,10 +1,11 @@
 """Licence notices in files, found through a positional index of rare words.
 
-Each template is posted under its rarest words with their positions in it. A
-file's rare licence words are looked up; where all rare words of a template
-stand at the same relative positions, the template may start, and it counts
-if its key phrase stands there word for word. The rest of the template may
-differ; the score tells how much of it was found.
+Each template is posted under the rarest word of its key phrase, with its
+position. A file's words are looked up in these postings, so only templates
+whose rare word it holds are looked at, however many there are. Where the next
+rare words stand at the same relative positions, the template may start, and
+it counts if its key phrase stands there word for word. The rest of the
+template may differ; the score tells how much of it was found.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
 ]
 RARE_WORDS = 2
+#: Templates taken from a table at most; every Python worker holds them.
+MAX_TEMPLATES = 10_000
 
 #: A-Z in lower case, letters, digits and bytes above 127 kept, all else a space.
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -62,21 +65,43 @@ def build_templates(phrases: dict[str, str], notices: list[tuple[str, str, str]]
     return out
 
 
-def places(words: list[bytes], templates: list[Template], rare: frozenset[bytes]) -> Iterator[tuple[Template, int, float]]:
+def posted(templates: list[Template]) -> dict[bytes, list[Template]]:
+    """Templates under the rarest word of each."""
+    postings: dict[bytes, list[Template]] = {}
+    for t in templates:
+        postings.setdefault(t.rare[0][1], []).append(t)
+    return postings
+
+
+def places(words: list[bytes], postings: dict[bytes, list[Template]]) -> Iterator[tuple[Template, int, float]]:
     """(template, position of its key phrase, share of its words in place) for every place found."""
-    if rare.isdisjoint(words):
+    if postings.keys().isdisjoint(words):
         return
-    at: dict[bytes, set[int]] = {}
-    for i, w in enumerate(words):
-        if w in rare:
-            at.setdefault(w, set()).add(i)
-    for t in templates:
-        starts = set.intersection(*({p - offset for p in at.get(w, ())} for offset, w in t.rare))
-        for start in starts:
+    stands = lambda i, word: 0 <= i < len(words) and words[i] == word
+    for at, word in enumerate(words):
+        for t in postings.get(word, ()):
+            start = at - t.rare[0][0]
             key = start + t.key_at
-            if key >= 0 and tuple(words[key:key + len(t.key)]) == t.key:
-                found = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(t.words))
-                yield t, key, found / len(t.words)
+            if all(stands(start + offset, w) for offset, w in t.rare) and key >= 0 and tuple(words[key:key + len(t.key)]) == t.key:
+                yield t, key, sum(stands(start + i, w) for i, w in enumerate(t.words)) / len(t.words)
+
+
+def notices_from(templates: DataFrame, label_col: str = "label", text_col: str = "text", key_col: str = "key_phrase") -> list[tuple[str, str, str]]:
+    """Notices from a table of licence texts, such as a public collection, for :func:`license_scan`.
+
+    Texts and key phrases are put in lower case and without punctuation. A row
+    without a label, or whose key phrase has no words or doesn't stand in its
+    text, raises ``ValueError``; so does a table of more than ``MAX_TEMPLATES`` rows.
+    """
+    rows = templates.select(label_col, text_col, key_col).limit(MAX_TEMPLATES + 1).collect()
+    if len(rows) > MAX_TEMPLATES:
+        raise ValueError(f"more than {MAX_TEMPLATES} licence templates")
+    plain = lambda text: b" ".join((text or "").encode().translate(TO_WORDS).split()).decode()
+    notices = [(label, plain(text), plain(key)) for label, text, key in rows]
+    for label, text, key in notices:
+        if not label or not key or f" {key} " not in f" {text} ":
+            raise ValueError(f"licence template {label!r} lacks its key phrase {key!r}")
+    return notices
 
 
 def license_scan(
@@ -91,13 +116,12 @@ def license_scan(
     and score: the largest share of a template found, 0 if none. NULL texts
     count as empty and have 0 words. Repeated rows each give a row.
     """
-    templates = build_templates(phrases, notices)
-    rare = frozenset(w for t in templates for _, w in t.rare)
+    postings = posted(build_templates(phrases, notices))
     columns = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
     def scan(text: str | None) -> tuple:
         words = (text or "").encode().translate(TO_WORDS).split()
-        found = list(places(words, templates, rare))
+        found = list(places(words, postings))
         base = [at for t, at, _ in found if t.counted]
         labels = lambda only_base: ",".join(sorted({t.label for t, _, _ in found if t.counted or not only_base}))
         return len(words), len(base), min(base, default=None), max(base, default=None), labels(True), labels(False), max((s for *_, s in found), default=0.0)
