@@ -31,25 +31,32 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _nameless(doc_id: Column, text: Column) -> Column:
+    """What tells documents without an id apart: a hash of the text. NULL for all others."""
+    return F.when(doc_id.isNull(), F.xxhash64(text))
+
+
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
-    """(doc_id, hashes): for each document the hashes of the lines that it loses.
+    """(doc_id, nameless, hashes): for each document the hashes of the lines that it loses.
 
     A line goes if its key has at least ``min_chars`` characters and at least
     ``min_docs`` documents have it, except in the largest id of these.
+    Documents without an id come last, by a hash of their text, ``nameless``.
     """
+    doc = ["doc_id", "nameless"]
+    texts = docs.select(F.col(id_col).alias("doc_id"), _nameless(F.col(id_col), F.col(text_col)).alias("nameless"), F.col(text_col).alias("text"))
     lines = (
-        docs.select(F.col(id_col).alias("doc_id"), F.explode_outer(_lines(F.col(text_col))).alias("line"))
-        .where(F.col("doc_id").isNotNull() & (F.char_length("line") >= min_chars))
-        .select("doc_id", line_key(F.col("line")).alias("key"))
-        .where(F.char_length("key") >= min_chars).select("doc_id", _hash(F.col("key")).alias("hash"))
+        texts.select(*doc, F.explode_outer(_lines(F.col("text"))).alias("line"))
+        .where(F.char_length("line") >= min_chars)
+        .select(*doc, line_key(F.col("line")).alias("key"))
+        .where(F.char_length("key") >= min_chars).select(*doc, _hash(F.col("key")).alias("hash"))
     )
-    shared = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+    shared = lines.groupBy("hash").agg(
+        F.count_distinct(F.struct(*doc)).alias("n"), F.max("doc_id").alias("keeper"), F.max("nameless").alias("nameless_keeper"))
     # Read from storage, this side has no aggregate below the join, so Spark can split the partition of a line on every page.
-    shared = stored(shared.select("hash", "keeper"), "shared-lines")
-    return (
-        lines.distinct().join(shared, "hash").where("doc_id <> keeper")
-        .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
-    )
+    shared = stored(shared.where(F.col("n") >= min_docs).select("hash", "keeper", "nameless_keeper"), "shared-lines")
+    keeps = F.col("doc_id").eqNullSafe(F.col("keeper")) & (F.col("keeper").isNotNull() | (F.col("nameless") == F.col("nameless_keeper")))
+    return lines.distinct().join(shared, "hash").where(~keeps).groupBy(*doc).agg(F.collect_list("hash").alias("hashes"))
 
 
 def drop_repeated_lines(
@@ -61,11 +68,12 @@ def drop_repeated_lines(
     ``counts`` names two more columns to return: each document's lines before
     the removal and the lines removed. A NULL or empty text has one empty line
     and comes back empty. Rows repeating an id count as one document and lose
-    the same lines; rows without an id count for no line and keep theirs.
+    the same lines; so do rows without an id that repeat a text.
     """
     packed = Packed(docs, id_col, text_col)
-    gone = repeated_lines(docs, id_col, text_col, min_chars, min_docs).select(F.col("doc_id").alias("_gone_id"), "hashes")
-    joined = packed.df.join(gone, packed.df["_id"] == gone["_gone_id"], "left").withColumn("_lines", _lines(F.col("_text")))
+    gone = repeated_lines(docs, id_col, text_col, min_chars, min_docs)
+    same = packed.df["_id"].eqNullSafe(gone["doc_id"]) & _nameless(packed.df["_id"], packed.df["_text"]).eqNullSafe(gone["nameless"])
+    joined = packed.df.join(gone, same, "left").withColumn("_lines", _lines(F.col("_text")))
     kept = F.filter("_lines", lambda x: ~F.array_contains(F.col("hashes"), _hash(line_key(x))))
     out = joined.withColumn("_kept", F.when(F.col("hashes").isNull(), F.col("_lines")).otherwise(kept))
     before, after = F.size("_lines").cast("long"), F.size("_kept")

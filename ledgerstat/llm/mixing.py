@@ -20,7 +20,9 @@ from ledgerstat.session import cut_lineage
 #: Shares in proportion to size to this power: small sources gain, large ones lose.
 TEMPERATURE = 0.7
 SEED = 17
-#: Repetition rates are broadcast up to this many sources (some MB), joined by key beyond.
+#: Highest mean of one draw. A document of a source with a higher rate is drawn several times, and the counts are added.
+MAX_MEAN = 100
+#: Steps are broadcast up to this many sources (20 MB at most, with 211 steps each), joined by key beyond.
 BROADCAST_SOURCES = 10_000
 
 
@@ -43,14 +45,19 @@ def source_rates(docs: DataFrame, source_col: str, text_col: str, weights: dict
 
 
 def poisson_steps(rates: DataFrame) -> DataFrame:
-    """(source, steps): the probabilities of at most 0, 1, 2, ... copies, up to all but certainty."""
+    """(source, draws, steps): the probabilities that one of ``draws`` gives at most 0, 1, 2, ... copies, up to all but certainty.
+
+    The sum of Poisson numbers is one too, so no source needs more steps than a mean of ``MAX_MEAN`` does.
+    """
+    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / MAX_MEAN)).cast("int")
+    rates = rates.withColumn("draws", draws).withColumn("rate", F.col("rate") / F.col("draws"))
     counts = F.sequence(F.lit(0), F.ceil(F.col("rate") + 9 * F.sqrt("rate") + 20).cast("int"))
     order = Window.partitionBy("source").orderBy("k")
     logs = F.sum(F.log(F.greatest("k", F.lit(1)))).over(order)
     chance = F.when(F.col("rate") == 0, (F.col("k") == 0).cast("double")).otherwise(F.exp(F.col("k") * F.log("rate") - F.col("rate") - logs))
-    exploded = rates.select("source", "rate", F.explode(counts).alias("k")).withColumn("p", chance)
+    exploded = rates.select("source", "draws", "rate", F.explode(counts).alias("k")).withColumn("p", chance)
     upto = exploded.withColumn("upto", F.sum("p").over(order))
-    return upto.groupBy("source").agg(F.sort_array(F.collect_list("upto")).alias("steps"))
+    return upto.groupBy("source", "draws").agg(F.sort_array(F.collect_list("upto")).alias("steps"))
 
 
 def mixed(
@@ -72,9 +79,11 @@ def mixed(
     packed.names.remove(own_source)
     drawn = packed.df.join(steps, packed.df["_others"][own_source].eqNullSafe(steps["source"]))
     spread = lambda *more: F.when(F.col("_id").isNull(), F.xxhash64("_text", F.lit(seed), *more)).otherwise(F.xxhash64("_id", F.lit(seed), *more))
-    uniform = (F.shiftrightunsigned(spread(), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("steps", lambda upto: upto < F.col("_at")))
-    drawn = drawn.withColumn("_at", uniform).withColumn("_copies", copies).where("_copies > 0")
+    uniform = lambda bits: (F.shiftrightunsigned(bits, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    further = F.transform(F.sequence(F.lit(2), F.col("draws")), lambda n: uniform(spread(n, F.lit(2))))
+    at = F.when(F.col("draws") > 1, F.concat(F.array(uniform(spread())), further)).otherwise(F.array(uniform(spread())))
+    copies = F.aggregate("_at", F.lit(0), lambda n, x: n + F.size(F.filter("steps", lambda upto: upto < x)))
+    drawn = drawn.withColumn("_at", at).withColumn("_copies", copies).where("_copies > 0")
     drawn = drawn.select("_id", "_text", "_others", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     shuffled = drawn.withColumn("_order", spread("_copy", F.lit(1))).repartition("_order").sortWithinPartitions("_order")
     return packed.unpacked(shuffled, *([F.col("_copy").alias(copy_col)] if copy_col else []))

@@ -6,8 +6,8 @@ itself is gone. How much it tells is measured over the corpus: the pointwise
 mutual information of term and value (or kind) as a share of the information
 content of the latter, 1 if the term surely never stands anywhere else. The
 share of a term's places that are next to the value is taken at its lower
-confidence bound, so a term seen once counts, but for less than one seen
-often. Terms above ``GENERALISE`` are replaced by a general word, those above
+confidence bound, and must be most of them: one sighting proves nothing,
+however large the corpus. Terms above ``GENERALISE`` are replaced by a general word, those above
 ``REMOVE`` are removed, wherever they stand.
 
 Surroundings are compared by hash, so copies of a passage count once. All
@@ -16,8 +16,6 @@ work is column expressions; texts are not shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +39,10 @@ NEARBY_CHARS = 60
 MIN_TERM_CHARS = 3
 #: Standard errors of the lower confidence bound: one-sided, 90%.
 CONFIDENCE = 1.2816
+#: The least share of a term's places, at that bound, that must be next to the value. A term seen once reaches 0.38.
+MOST = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
-#: Terms that are broadcast at a time (some 50 MB) to be looked up in all texts.
+#: Terms that are broadcast (some 50 MB) to be looked up in all texts. More are joined by term.
 TERM_BLOCK = 500_000
 #: Relative error of the first, rough count of a term's places. Terms are given up only if half of it is too many.
 ROUGH = 0.2
@@ -129,19 +129,26 @@ def _relations(near: DataFrame, of: str) -> DataFrame:
 
 
 def _disclosure(everywhere: Column, documents: int) -> Column:
-    """PMI(term, value) / IC(value) = 1 + log P(value | term) / IC(value), with the lower end of Wilson's interval for P."""
+    """PMI(term, value) / IC(value) = 1 + log P(value | term) / IC(value), with the lower end of Wilson's interval for P.
+
+    It is 0 if P may be less than ``MOST``.
+    """
     share, spread = F.col("together") / everywhere, CONFIDENCE**2 / everywhere
     error = CONFIDENCE * F.sqrt(share * (1 - share) / everywhere + spread / everywhere / 4)
     content = F.log(F.greatest(F.lit(2.0), (documents + 1) / F.col("contexts")))
-    return 1 + F.log((share + spread / 2 - error) / (1 + spread)) / content
+    least = (share + spread / 2 - error) / (1 + spread)
+    return F.when(least > MOST, 1 + F.log(least) / content).otherwise(0.0)
 
 
 def _found_in(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``terms`` joined with every place in ``docs`` where they stand, as word number ``at``."""
-    blocks = 1 + terms.count() // TERM_BLOCK
-    block = lambda k: F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k))
-    words = docs.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
-    return reduce(DataFrame.unionByName, [words.join(block(k), "term") for k in range(blocks)])
+    if terms.count() <= TERM_BLOCK:
+        return docs.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term")).join(F.broadcast(terms), "term")
+    # Words travel to the terms without their texts; what they meet goes back by a hash of the text.
+    texts = docs.withColumn("_key", F.struct(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g")))
+    met = texts.select("_key", F.posexplode_outer("words").alias("at", "term")).join(terms, "term")
+    met = met.groupBy("_key").agg(F.collect_set(F.struct("at", *terms.columns)).alias("met"))
+    return texts.join(met, "_key").select("doc_id", "words", F.explode("met").alias("m")).select("doc_id", "words", "m.*")
 
 
 def telling_terms(docs: DataFrame, near: DataFrame, documents: int) -> DataFrame:

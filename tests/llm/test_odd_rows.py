@@ -64,3 +64,21 @@ def test_fingerprints_of_texts_without_spaces(spark):
     docs = corpus.table(spark, [(i, "".join(rng.choices(letters, k=4000)), None, None, None) for i in range(6)])
     found = order_minhash.edited_fingerprints(docs).collect()
     assert all(r.near_edited > r.near_next + 0.2 for r in found)
+
+
+def test_shared_lines_of_rows_without_an_id(spark):
+    line = "a line of more than forty characters that all of them have"
+    rows = [(None, f"own {i}\n{line}") for i in range(6)]
+    left = lambda rows: sorted(r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert sum(line in t for t in left(rows)) == 1
+    assert left([*rows, (3, line), (5, line)]) == ["", line, *(f"own {i}" for i in range(6))]
+    assert sum(line in t for t in left(rows[:4])) == 4
+
+
+def test_a_source_far_above_its_share(spark):
+    # One row in a thousand is to fill half of the mixture: some 500 copies of each.
+    docs = spark.createDataFrame([(i, "x" * 9, "tiny" if i % 1000 == 0 else "big") for i in range(3000)], "doc_id long, text string, source string")
+    steps = mixing.poisson_steps(mixing.source_rates(docs, "source", "text", {"tiny": 1, "big": 1})).collect()
+    assert max(len(r.steps) for r in steps) <= 212
+    copies = {r.doc_id: r["count"] for r in mixing.mixed(docs, {"tiny": 1, "big": 1}).where("source = 'tiny'").groupBy("doc_id").count().collect()}
+    assert copies.keys() == {0, 1000, 2000} and all(350 < n < 650 for n in copies.values()) and len(set(copies.values())) > 1
