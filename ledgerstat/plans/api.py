@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ledgerstat.functions.money import sum_usd
 from ledgerstat.functions.periods import asset_filter, in_range, normalize_limit
 from ledgerstat.operators.assets import enrich, with_decimals_of
-from ledgerstat.operators.ranking import rank_rows
+from ledgerstat.operators.ranking import rank_rows, rank_within
+from ledgerstat.session import stored
 from ledgerstat.settings import ALL
 
 ACTIVITY_METRICS = ("usd_amount_in", "usd_amount_out", "triggers_count", "num_users")
@@ -184,29 +185,62 @@ def top_assets_by_volume(hourly_stats: DataFrame, metadata: DataFrame, hour: int
     )
 
 
-def leaderboards(stats: dict[str, DataFrame], snapshots: DataFrame, metadata: DataFrame, periods: dict[str, int]) -> DataFrame:
+def _board_totals(stats: dict[str, DataFrame], snapshots: DataFrame, periods: dict[str, int]) -> DataFrame:
+    """What all boards rank: one row per timeframe and contract, and one per timeframe and asset.
+
+    Stats and snapshots are read once and meet in one aggregate. ``flows``, ``active`` and ``held`` count the stats,
+    priced stats and balances behind a row; ``active_*`` are measures of priced stats only.
+    """
+    flows = [
+        stats[t].where(F.col("period") == F.lit(int(p))).select(F.lit(t).alias("timeframe"), "address", "asset", *ACTIVITY_METRICS)
+        for t, p in periods.items()
+    ]
+    held = snapshots.where(F.col("period") == F.lit(int(periods["hourly"]))).select(
+        F.explode(F.array(*map(F.lit, periods))).alias("timeframe"), "address", "asset", "usd_balance", F.lit(True).alias("is_balance"))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*flows, held])
+    is_flow = F.col("is_balance").isNull()
+    active = (F.col("usd_amount_in") > 0) | (F.col("usd_amount_out") > 0)
+    return rows.groupingSets([["timeframe", "address"], ["timeframe", "asset"]], "timeframe", "address", "asset").agg(
+        (F.grouping("address") == 1).alias("of_asset"),
+        F.count_if(is_flow).alias("flows"), F.count_if(active).alias("active"), F.count_if(~is_flow).alias("held"),
+        *[sum_usd(F.col(c)).alias(c) for c in ("usd_amount_in", "usd_amount_out", "usd_balance")],
+        *[F.sum(c).alias(c) for c in ("triggers_count", "num_users")],
+        *[F.sum(F.when(active, F.col(c))).alias(f"active_{c}") for c in ("triggers_count", "num_users")],
+    )
+
+
+def leaderboards(stats: dict[str, DataFrame], snapshots: DataFrame, periods: dict[str, int]) -> DataFrame:
     """All leaderboards with their default limits, one row per board, metric, timeframe and rank.
 
     ``stats`` and ``periods`` give the table and the one period for 'hourly'
     and 'daily'. ``address`` is NULL on boards of assets, ``asset`` on boards of contracts.
+    Each board equals the query of its name; all are ranked together.
     """
-    hour = periods["hourly"]
-
-    def board(ranked: DataFrame, name: str, metric: str, timeframe: str = "hourly") -> DataFrame:
-        ids = [F.col(c) if name.startswith(kind) else F.lit(None).cast("string")
-               for c, kind in (("address", "top_contracts"), ("asset", "top_assets"))]
-        return ranked.select(
-            F.lit(name).alias("board"), F.lit(metric).alias("metric"), F.lit(timeframe).alias("timeframe"), F.col("rank").cast("int").alias("rank"),
-            ids[0].alias("address"), ids[1].alias("asset"), F.col(metric).cast("double").alias("value"))
-
-    boards = [
-        board(top_contracts_by_tvl(snapshots, metadata, hour), "top_contracts_by_tvl", "usd_balance"),
-        board(top_assets_by_tvl(snapshots, metadata, hour), "top_assets_by_tvl", "total_usd_balance"),
-        board(top_assets_by_volume(stats["hourly"], metadata, hour), "top_assets_by_volume", "total_usd_amount_in"),
-    ]
-    for timeframe, period in periods.items():
-        table = stats[timeframe]
-        boards += [board(top_contracts(table, metadata, m, period, period), "top_contracts", m, timeframe) for m in ACTIVITY_METRICS]
-        boards += [board(top_contracts_combined(table, snapshots, m, period, period, hour), "top_contracts_combined", m, timeframe)
-                   for m in COMBINED_METRICS]
-    return reduce(DataFrame.unionByName, boards)
+    totals = stored(_board_totals(stats, snapshots, periods), "board-totals")
+    hourly, no_second = F.col("timeframe") == "hourly", F.lit(None).cast("double")
+
+    def entry(shown, board: str, metric: str, value, second=no_second):
+        """A place on a board for the rows that it shows; among equal values, ``second`` orders."""
+        return F.when(shown, F.struct(
+            F.lit(board).alias("board"), F.lit(metric).alias("metric"), value.cast("double").alias("value"), second.alias("second")))
+
+    def placed(rows: DataFrame, entries: list) -> DataFrame:
+        each = rows.select("timeframe", "address", "asset", F.explode(F.array_compact(F.array(*entries))).alias("e"))
+        return each.select("timeframe", "address", "asset", "e.*")
+
+    measure = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("usd_amount_in", "usd_amount_out", "usd_balance")}
+    measure |= {c: F.coalesce(F.col(f"active_{c}").cast("double"), F.lit(0.0)) for c in ("triggers_count", "num_users")}
+    second = lambda m: F.when(measure[m] == 0, measure["usd_amount_in" if m == "usd_balance" else "usd_balance"])
+    contracts, assets = totals.where("not of_asset"), totals.where("of_asset")
+    endless = placed(contracts, [
+        entry(hourly & (F.col("held") > 0), "top_contracts_by_tvl", "usd_balance", F.col("usd_balance")),
+        *[entry((F.col("active") > 0) | (F.col("usd_balance") > 0), "top_contracts_combined", m, measure[m], second(m)) for m in COMBINED_METRICS],
+    ])
+    limited = placed(contracts, [entry(F.col("flows") > 0, "top_contracts", m, F.col(m)) for m in ACTIVITY_METRICS]).unionByName(placed(assets, [
+        entry(hourly & (F.col("held") > 0), "top_assets_by_tvl", "total_usd_balance", F.col("usd_balance")),
+        entry(hourly & (F.col("flows") > 0), "top_assets_by_volume", "total_usd_amount_in", F.col("usd_amount_in")),
+    ]))
+    order = [F.col("value").desc_nulls_last(), F.col("second").desc_nulls_last(), F.col("address").asc(), F.col("asset").asc_nulls_first()]
+    groups = ["board", "metric", "timeframe"]
+    ranked = rank_within(endless, groups, order).unionByName(rank_within(limited, groups, order, normalize_limit(None)))
+    return ranked.select(*groups, F.col("rank").cast("int").alias("rank"), "address", "asset", "value")

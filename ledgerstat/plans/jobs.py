@@ -393,7 +393,7 @@ def read_stats_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATS_SCHEMA).option("timeZone", "UTC").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").json(path)
 
 
-def publish_leaderboards(spark: SparkSession, store: str, metadata: DataFrame, now: float, path: str) -> DataFrame:
+def publish_leaderboards(spark: SparkSession, store: str, now: float, path: str) -> DataFrame:
     """Write all leaderboards of the hour and day before ``now`` as JSON lines; return them as written.
 
     They are answered from the stored stats and snapshots; only the
@@ -402,7 +402,7 @@ def publish_leaderboards(spark: SparkSession, store: str, metadata: DataFrame, n
     hour, day = previous_period("hourly", now), previous_period("daily", now)
     boards = api.leaderboards(
         {"hourly": read_stats(spark, store, "hourly", hour, hour), "daily": read_stats(spark, store, "daily", day, day)},
-        read_snapshots(spark, store, hour, hour), metadata, {"hourly": hour, "daily": day},
+        read_snapshots(spark, store, hour, hour), {"hourly": hour, "daily": day},
     )
     boards.write.option("ignoreNullFields", "false").json(path)
     return spark.read.schema(boards.schema).json(path)

@@ -329,7 +329,7 @@ def publish_leaderboards(spark, root, now=LEADERBOARD_TIME, store=None) -> DataF
         for timeframe in ("hourly", "daily"):
             jobs.write_stats(ledger.stats(timeframe), store, timeframe)
         jobs.write_snapshots(ledger.snapshot(previous_period("hourly", now)), store)
-    return jobs.publish_leaderboards(spark, store, ledger.t.asset_metadata, now, new_work_path(spark, "leaderboards"))
+    return jobs.publish_leaderboards(spark, store, now, new_work_path(spark, "leaderboards"))
 
 
 # Reports.

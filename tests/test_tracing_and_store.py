@@ -1,5 +1,6 @@
 """Fund tracing against a plain loop; repair and leaderboards on a small stored ledger."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -66,7 +67,7 @@ def test_leaderboards_come_from_the_stored_hour_and_day(spark, scratch_dir):
     jobs.full_rollup(ledger, scratch_dir, "hourly")
     jobs.full_rollup(ledger, scratch_dir, "daily")
     jobs.write_snapshots(ledger.snapshot(H + 1), scratch_dir)
-    boards = jobs.publish_leaderboards(spark, scratch_dir, ledger.t.asset_metadata, (H + 2) * 3600, f"{scratch_dir}/boards").collect()
+    boards = jobs.publish_leaderboards(spark, scratch_dir, (H + 2) * 3600, f"{scratch_dir}/boards").collect()
     # The day isn't closed, so only value locked appears on its boards.
     assert {(b["board"], b["timeframe"]) for b in boards if b["timeframe"] == "daily"} == {("top_contracts_combined", "daily")}
     legs = [b for b in boards if (b["board"], b["metric"]) == ("top_contracts", "triggers_count")]
@@ -77,6 +78,36 @@ def test_leaderboards_come_from_the_stored_hour_and_day(spark, scratch_dir):
     assert '"asset":null' in "".join(r["value"] for r in spark.read.text(f"{scratch_dir}/boards").collect())
 
 
+def test_leaderboards_equal_the_queries_of_their_names(spark):
+    # Made-up rows with ties, zeros, unpriced amounts, the base coin and contracts that only hold or only move money.
+    rng = random.Random(6)
+    money = lambda: rng.choice([None, 0.0, 1.5, 2.25, 7.0])
+    periods = {"hourly": 48, "daily": 2}
+    keys = [(f"C{c:02}", a) for c in range(70) for a in (None, "x", "y") if rng.random() < 0.6]
+    flow = "period long, address string, asset string, amount_in long, amount_out long, usd_amount_in double, usd_amount_out double, " \
+        "triggers_count long, bounced_count long, num_users long"
+    stats = {t: spark.createDataFrame([
+        (p - rng.randint(0, 1), c, a, 5, 6, money(), money(), rng.randint(1, 4), 0, rng.randint(1, 3)) for c, a in keys if c < "C60"], flow)
+        for t, p in periods.items()}
+    snapshots = spark.createDataFrame([(48 - rng.randint(0, 1), c, a, 9, money()) for c, a in keys if c > "C09"],
+                                      "period long, address string, asset string, balance long, usd_balance double")
+    metadata = spark.createDataFrame([], "asset string, name string, decimals int, registry_address string, registered_at timestamp")
+    boards = {}
+    for b in api.leaderboards(stats, snapshots, periods).collect():
+        boards.setdefault((b["board"], b["metric"], b["timeframe"]), []).append((b["rank"], b["address"] or b["asset"], b["value"]))
+
+    want = {("top_contracts_by_tvl", "usd_balance", "hourly"): api.top_contracts_by_tvl(snapshots, metadata, 48),
+            ("top_assets_by_tvl", "total_usd_balance", "hourly"): api.top_assets_by_tvl(snapshots, metadata, 48),
+            ("top_assets_by_volume", "total_usd_amount_in", "hourly"): api.top_assets_by_volume(stats["hourly"], metadata, 48)}
+    for t, p in periods.items():
+        want |= {("top_contracts", m, t): api.top_contracts(stats[t], metadata, m, p, p) for m in api.ACTIVITY_METRICS}
+        want |= {("top_contracts_combined", m, t): api.top_contracts_combined(stats[t], snapshots, m, p, p, 48) for m in api.COMBINED_METRICS}
+    assert boards.keys() == want.keys()
+    for key, query in want.items():
+        of = "asset" if "assets" in key[0] else "address"
+        assert sorted(boards[key]) == sorted((r["rank"], r[of], r[key[1]]) for r in query.collect()), key
+
+
 def test_stored_reads_prune_partitions(spark, scratch_dir):
     ledger = Ledger(spark, tables(spark))
     jobs.full_rollup(ledger, scratch_dir, "hourly")
