@@ -15,10 +15,14 @@ from ledgerstat.functions.money import sum_usd
 from ledgerstat.functions.periods import in_range
 from ledgerstat.operators.legs import distinct_outputs, distinct_responses
 from ledgerstat.operators.ranking import rank_rows, rank_within, running_max_before
+from ledgerstat.session import stored
 from ledgerstat.settings import DAY_SECONDS, HOUR_SECONDS
 
 # Stand-in key for the base coin where a NULL asset must count as a value.
 _BASE_KEY = ""
+# Contracts in a group of those whose pairs are counted together, and the fewest groups, to keep all tasks busy.
+CO_USAGE_GROUP = 1000
+CO_USAGE_LEAST_GROUPS = 8
 
 
 def _time_range(calls: DataFrame, start=None, end=None) -> DataFrame:
@@ -75,16 +79,28 @@ def top_callers(calls: DataFrame, start=None, end=None, k: int = 50) -> DataFram
 def contract_co_usage(calls: DataFrame, start=None, end=None, min_shared: int = 2) -> DataFrame:
     """Pairs of contracts sharing at least ``min_shared`` distinct callers.
 
-    Joins the distinct (caller, contract) set with itself on the caller. A
-    caller's pairs are emitted where that caller's rows meet; adaptive skew
-    handling splits a very busy caller's partition across tasks.
+    Contracts are numbered in order and dealt into groups. Each task counts
+    the pairs between two groups, so it holds no more pairs than two groups
+    can form, however busy a caller is, and no pair is shuffled: only the
+    callers' contracts in both groups are.
     """
-    used = _time_range(calls, start, end).select("trigger_address", "contract").distinct()
-    a = used.select("trigger_address", F.col("contract").alias("contract_a"))
-    b = used.select("trigger_address", F.col("contract").alias("contract_b"))
-    pairs = a.join(b, "trigger_address").where(F.col("contract_a") < F.col("contract_b"))
-    counted = pairs.groupBy("contract_a", "contract_b").agg(F.count(F.lit(1)).alias("shared_callers"))
-    return counted.where(F.col("shared_callers") >= int(min_shared))
+    used = stored(_time_range(calls, start, end).select("trigger_address", "contract").distinct(), "used")
+    names = used.select("contract").distinct().orderBy("contract").select("contract", F.monotonically_increasing_id().alias("id"))
+    names = stored(names, "contracts")
+    groups = max(CO_USAGE_LEAST_GROUPS, -(-names.count() // CO_USAGE_GROUP))
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    sets = used.join(names, "contract").groupBy("trigger_address", group.alias("group")).agg(F.collect_list("id").alias("ids"))
+
+    low, high = (sets.select("trigger_address", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "ids")]) for side in "ab")
+    met = low.join(high, "trigger_address").where("group_a < group_b or (group_a = group_b and size(ids_a) > 1)")
+    task = (F.col("group_b") * (F.col("group_b") + 1) / 2 + F.col("group_a")).cast("int")
+    met = met.select(task.alias("task"), (F.col("group_a") == F.col("group_b")).alias("same"), "ids_a", "ids_b")
+    met = met.repartitionById(groups * (groups + 1) // 2, F.col("task"))
+    pairs = met.select("task", "same", "ids_b", F.explode("ids_a").alias("a")).select("task", "same", "a", F.explode("ids_b").alias("b"))
+    pairs = pairs.where("a < b or not same").select("task", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    counted = pairs.groupBy("task", "a", "b").agg(F.count(F.lit(1)).alias("shared_callers")).where(F.col("shared_callers") >= int(min_shared))
+    name = lambda side: names.select(F.col("id").alias(side), F.col("contract").alias(f"contract_{side}"))
+    return counted.join(name("a"), "a").join(name("b"), "b").select("contract_a", "contract_b", "shared_callers")
 
 
 def asset_volume_series(stats: DataFrame) -> DataFrame:
