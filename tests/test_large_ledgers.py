@@ -30,3 +30,8 @@ def test_pairs_of_contracts_are_counted_where_they_are_made(spark, monkeypatch):
         by.setdefault(contract, set()).add(caller)
     expected = {(a, b, len(by[a] & by[b])) for a in by for b in by if a < b and len(by[a] & by[b]) >= 2}
     assert {tuple(r) for r in got.collect()} == expected and expected
+
+
+def test_value_locked_is_summed_without_shuffling_hours(spark, data_dir):
+    text = plan(runs.tvl_history(spark, str(data_dir / "sf0.001")))
+    assert "Exchange hashpartitioning" not in above(text, "Generate explode(sequence")
