@@ -181,7 +181,8 @@ def start_snapshot_stream(
         start = first_hour if before is None else max(first_hour, last_hour(before) + 1)
         upto = start - 1 if newest is None else last_hour(newest)
         if upto >= start:
-            snaps = balances.snapshot_history(rows, definitions, unit_ticks, start, upto)
+            # Each task gets a few hours of some contracts, few enough to be sorted in memory.
+            snaps = balances.snapshot_history(rows, definitions, unit_ticks, start, upto, by_hours=True).sortWithinPartitions("period", "address")
             _overwrite_periods(snaps.withColumn("creation_date", F.current_timestamp()), snapshots_path)
         balances.compacted(rows, upto * HOUR_SECONDS).write.mode("overwrite").parquet(f"{balances_path}/{batch_id % 2}")
 

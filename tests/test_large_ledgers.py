@@ -35,3 +35,9 @@ def test_pairs_of_contracts_are_counted_where_they_are_made(spark, monkeypatch):
 def test_value_locked_is_summed_without_shuffling_hours(spark, data_dir):
     text = plan(runs.tvl_history(spark, str(data_dir / "sf0.001")))
     assert "Exchange hashpartitioning" not in above(text, "Generate explode(sequence")
+
+
+def test_hours_laid_out_together_hold_the_same_balances(spark, data_dir):
+    updates = Ledger.load(spark, str(data_dir / "sf0.001")).t.balance_updates
+    rows = lambda **how: sorted(map(str, balances.hourly_balances(updates, 475537, 475550, **how).collect()))
+    assert rows(by_hours=True) == rows()
