@@ -16,9 +16,10 @@ from ledgerstat.operators.legs import distinct_responses
 from ledgerstat.operators.rates import price_columns
 from ledgerstat.operators.slices import SLICE, sliced
 from ledgerstat.operators.tracing import payments
+from ledgerstat.session import stored
 
 #: Order in which lots arrive and are used up; lots come before payments of the same second.
-ORDER = ["ts", "is_sent", "unit", "message_index", "output_index"]
+ORDER = ["ts", "is_sent", "payment"]
 PAYMENT = ["unit", "message_index", "output_index"]
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, 0)
@@ -56,7 +57,7 @@ def _stretch_ends(events: DataFrame) -> DataFrame:
 
 
 def matched_parts(events: DataFrame) -> DataFrame:
-    """(pair, the payment's place, ts, lot_ts, part): each part of a payment that comes from one lot.
+    """(pair, payment, ts, lot_ts, part): each part of a payment that comes from one lot.
 
     ``events`` has one row for each amount received or sent: ``pair`` (whose
     amount, of what), the columns of ``ORDER`` and ``amount``.
@@ -78,7 +79,17 @@ def matched_parts(events: DataFrame) -> DataFrame:
     return pieces.select(
         "pair", F.coalesce("sent", "sent_beyond").alias("sent"), F.coalesce("lot_ts", "lot_ts_beyond").alias("lot_ts"),
         (F.col("end") - F.coalesce("start", "start_before", F.lit(0))).alias("part"),
-    ).where("sent is not null").select("pair", *[f"sent.{c}" for c in PAYMENT], "sent.ts", "lot_ts", "part")
+    ).where("sent is not null").select("pair", "sent.payment", "sent.ts", "lot_ts", "part")
+
+
+def _numbered(paid: DataFrame) -> DataFrame:
+    """``paid`` with ``payment``, each row's number in order of time, and ``is_lot``: false where another sender's row stands for the same lot.
+
+    Matching moves its rows many times, so they carry this number instead of the ids of their units.
+    """
+    lot = Window.partitionBy(*PAYMENT, "recipient", "asset", "ts", "amount").orderBy("sender")
+    rows = paid.select("sender", "recipient", "asset", "ts", *PAYMENT, "amount", (F.row_number().over(lot) == 1).alias("is_lot"))
+    return stored(rows.orderBy("ts", *PAYMENT).withColumn("payment", F.monotonically_increasing_id()), "payments")
 
 
 def realised_gains(paid: DataFrame, unit_ticks: DataFrame) -> DataFrame:
@@ -87,19 +98,17 @@ def realised_gains(paid: DataFrame, unit_ticks: DataFrame) -> DataFrame:
     The three USD columns are 0 where nothing was received before, and NULL
     where a part has no price at either time.
     """
-    columns = ["ts", *PAYMENT, "amount"]
-    of = lambda who: F.struct(F.col(who).alias("address"), "asset").alias("pair")
-    sent = paid.select(of("sender"), F.lit(1).alias("is_sent"), *columns)
-    lots = paid.select(of("recipient"), F.lit(0).alias("is_sent"), *columns).distinct()
-    parts = matched_parts(sent.unionByName(lots)).select("*", "pair.asset")
+    paid = _numbered(paid)
+    side = lambda who, is_sent: (F.struct(F.col(who).alias("address"), "asset").alias("pair"), F.lit(is_sent).alias("is_sent"), "ts", "payment", "amount")
+    parts = matched_parts(paid.select(*side("sender", 1)).unionByName(paid.where("is_lot").select(*side("recipient", 0))))
+    parts = parts.select("payment", "pair.asset", "ts", "lot_ts", "part")
     parts = price_columns(parts, unit_ticks, F.col("ts"), {"proceeds": "part"})
     parts = price_columns(parts, unit_ticks, F.col("lot_ts"), {"cost": "part"})
 
-    both = parts.drop("asset", "lot_ts").unionByName(sent.drop("is_sent"), allowMissingColumns=True)
-    unpriced = F.count_if(F.col("part").isNotNull() & (F.col("proceeds").isNull() | F.col("cost").isNull())) > 0
-    usd = lambda column: F.when(~unpriced, F.coalesce(F.sum(F.col(column).cast(CENTS)), F.lit(0).cast(CENTS))).alias(column)
-    sums = both.groupBy("pair", *PAYMENT, "ts").agg(
-        F.max("amount").alias("amount"), F.coalesce(F.sum("part"), F.lit(0)).cast("long").alias("matched_amount"), usd("proceeds"), usd("cost"))
-    return sums.select(
-        "pair.address", "pair.asset", *PAYMENT, "ts", "amount", "matched_amount", F.col("proceeds").cast("double").alias("usd_proceeds"),
-        F.col("cost").cast("double").alias("usd_cost"), (F.col("proceeds") - F.col("cost")).cast("double").alias("usd_gain"))
+    unpriced = F.count_if(F.col("proceeds").isNull() | F.col("cost").isNull()) > 0
+    usd = lambda column: F.when(~unpriced, F.sum(F.col(column).cast(CENTS))).alias(column)
+    sums = parts.groupBy("payment").agg(F.sum("part").cast("long").alias("matched_amount"), usd("proceeds"), usd("cost"))
+    known = lambda value: F.when(F.col("matched_amount").isNull(), 0.0).otherwise(value.cast("double"))
+    return paid.join(sums, "payment", "left").select(
+        F.col("sender").alias("address"), "asset", *PAYMENT, "ts", "amount", F.coalesce("matched_amount", F.lit(0)).cast("long").alias("matched_amount"),
+        known(F.col("proceeds")).alias("usd_proceeds"), known(F.col("cost")).alias("usd_cost"), known(F.col("proceeds") - F.col("cost")).alias("usd_gain"))
