@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerstat.operators.components import connected_components
 from ledgerstat.operators.legs import distinct_outputs, distinct_responses
 from ledgerstat.operators.rates import price_columns
-from ledgerstat.session import cut_lineage
+from ledgerstat.session import stored
 
 
 def chain_units(responses: DataFrame, units: DataFrame) -> DataFrame:
@@ -17,18 +17,23 @@ def chain_units(responses: DataFrame, units: DataFrame) -> DataFrame:
     ``chain_id`` is the smallest response id of the chain, ``ts`` its earliest
     known time. A response unit is sent by its contract, others by their caller.
     """
-    calls = cut_lineage(distinct_responses(responses, ["response_id", "contract", "trigger_address", "trigger_unit", "response_unit"]))
-    linked = connected_components(calls.select("trigger_unit", F.coalesce("response_unit", "trigger_unit").alias("to")), "trigger_unit", "to")
+    calls = distinct_responses(responses, ["response_id", "contract", "trigger_address", "trigger_unit", "response_unit"])
     roles = calls.select("response_id", F.inline(F.array(
         F.struct(F.col("response_unit").alias("unit"), F.lit(0).alias("role"), F.col("contract").alias("sender")),
         F.struct(F.col("trigger_unit").alias("unit"), F.lit(1).alias("role"), F.col("trigger_address").alias("sender")),
     ))).where("unit is not null")
-    owners = roles.groupBy("unit").agg(
-        F.min(F.struct("role", "response_id", "sender")).alias("owner"), F.count_if(F.col("role") == 1).alias("calls"), F.min("response_id").alias("first"))
-    members = owners.join(linked.withColumnRenamed("node", "unit"), "unit").join(units.select("unit", "timestamp"), "unit", "left")
-    members = cut_lineage(members.select("unit", "owner.sender", "component", "calls", "first", "timestamp"))
-    chains = members.groupBy("component").agg(F.min("first").alias("chain_id"), F.sum("calls").alias("calls"), F.min("timestamp").alias("ts"))
-    return members.select("unit", "sender", "component").join(chains, "component").drop("component")
+    # Every unit goes by its first call, so only numbers are linked, and most calls only to themselves.
+    owners = stored(roles.groupBy("unit").agg(
+        F.min(F.struct("role", "response_id", "sender")).alias("owner"), F.count_if(F.col("role") == 1).alias("calls"),
+        F.min("response_id").alias("first"), F.max("response_id").alias("last"),
+    ).join(units.select("unit", "timestamp"), "unit", "left").select("unit", "owner.sender", "calls", "first", "last", "timestamp"), "units")
+    of_calls = responses.select("response_id", F.explode(F.array("trigger_unit", "response_unit")).alias("unit"))
+    shared = of_calls.join(owners.where("last > first").select("unit", "first"), "unit").select("first", "response_id")
+    own = owners.select("first", F.col("first").alias("response_id"))
+    links = connected_components(own.unionByName(shared).distinct(), "first", "response_id")
+    members = owners.join(links.select(F.col("node").alias("first"), F.col("component").alias("chain_id")), "first")
+    chains = members.groupBy("chain_id").agg(F.sum("calls").alias("calls"), F.min("timestamp").alias("ts"))
+    return members.select("unit", "sender", "chain_id").join(chains, "chain_id")
 
 
 def chain_settlements(responses: DataFrame, units: DataFrame, outputs: DataFrame, unit_ticks: DataFrame) -> DataFrame:

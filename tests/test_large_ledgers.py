@@ -41,3 +41,11 @@ def test_hours_laid_out_together_hold_the_same_balances(spark, data_dir):
     updates = Ledger.load(spark, str(data_dir / "sf0.001")).t.balance_updates
     rows = lambda **how: sorted(map(str, balances.hourly_balances(updates, 475537, 475550, **how).collect()))
     assert rows(by_hours=True) == rows()
+
+
+def test_chains_are_linked_by_numbers(spark, data_dir, monkeypatch):
+    kinds, link = [], settlements.connected_components
+    monkeypatch.setattr(settlements, "connected_components", lambda edges, a, b: kinds.extend(dict(edges.dtypes).values()) or link(edges, a, b))
+    t = Ledger.load(spark, str(data_dir / "sf0.001")).t
+    settlements.chain_units(t.responses, t.units)
+    assert kinds == ["bigint", "bigint"]
