@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstat.functions.money import sum_usd
+from ledgerstat.session import stored
 from ledgerstat.settings import DAY_SECONDS
 
 # Prior weight (in calls) pulling sparse groups' bounce rates toward the global rate.
@@ -61,7 +62,7 @@ def bounce_classifier(calls: DataFrame, legs: DataFrame, split_ts: int) -> DataF
     """
     feats = call_features(calls, legs)
     # Folds for out-of-fold target encoding of the training calls.
-    feats = feats.withColumn("_fold", F.pmod(F.xxhash64("response_id"), F.lit(FOLDS)))
+    feats = stored(feats.withColumn("_fold", F.pmod(F.xxhash64("response_id"), F.lit(FOLDS))), "features")
     train = feats.where(F.col("ts") < F.lit(int(split_ts)))
     test = feats.where(F.col("ts") >= F.lit(int(split_ts)))
     prior = train.select(F.avg("bounced")).scalar()
@@ -95,7 +96,9 @@ def bounce_classifier(calls: DataFrame, legs: DataFrame, split_ts: int) -> DataF
     ]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(encode(train, True).withColumn("label", F.col("bounced").cast("double")))
+    # Training reads its rows again and again, so they are made once.
+    examples = stored(encode(train, True).select(*inputs, F.col("bounced").cast("double").alias("label")), "examples")
+    model = Pipeline(stages=[assembler, gbt]).fit(examples)
     scored = model.transform(encode(test, False))
     p = vector_to_array(F.col("probability"))[1]
     return scored.select("response_id", p.alias("p_bounce"))

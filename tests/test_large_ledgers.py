@@ -49,3 +49,10 @@ def test_chains_are_linked_by_numbers(spark, data_dir, monkeypatch):
     t = Ledger.load(spark, str(data_dir / "sf0.001")).t
     settlements.chain_units(t.responses, t.units)
     assert kinds == ["bigint", "bigint"]
+
+
+def test_bounce_model_trains_on_stored_rows(spark, data_dir, monkeypatch):
+    seen, fit = [], Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: seen.append(plan(df)) or fit(self, df))
+    runs.bounce_classifier(spark, str(data_dir / "sf0.001"))
+    assert "Exchange" not in seen[0] and "Join" not in seen[0]
