@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative accuracy of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size: off by about 0.6%, and exact but for chance up to some thousand items.
+DISTINCT_LOG_K = 15
 # Quantile sketch accuracy: rank error at most legs / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_callers(calls: DataFrame) -> DataFrame:
-    """Estimated distinct callers per (day, contract), with exact call counts."""
+    """Estimated distinct callers per (day, contract), with exact call counts.
+
+    A sketch grows with the callers it has seen, so the many contracts with few callers take next to no memory.
+    """
     day = F.floor(F.col("ts") / F.lit(86400)).cast("long")
     return calls.groupBy(day.alias("day"), "contract").agg(
         F.count(F.lit(1)).alias("exact_calls"),
-        F.approx_count_distinct("trigger_address", DISTINCT_RSD).alias("approx_callers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trigger_address", DISTINCT_LOG_K)).alias("approx_callers"),
     )
 
 

@@ -56,3 +56,8 @@ def test_bounce_model_trains_on_stored_rows(spark, data_dir, monkeypatch):
     monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: seen.append(plan(df)) or fit(self, df))
     runs.bounce_classifier(spark, str(data_dir / "sf0.001"))
     assert "Exchange" not in seen[0] and "Join" not in seen[0]
+
+
+def test_distinct_callers_of_quiet_contracts_are_exact(spark):
+    calls = spark.range(60_000).select((F.col("id") % 20).cast("string").alias("contract"), F.sha1(F.col("id").cast("string")).alias("trigger_address"), F.lit(0).alias("ts"))
+    assert all(abs(r["approx_callers"] - 3000) <= 3 for r in sketches.approx_distinct_callers(calls).collect())
