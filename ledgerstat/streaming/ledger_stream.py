@@ -36,7 +36,7 @@ from ledgerstat.operators.ranking import rank_within
 from ledgerstat.operators.rates import price_at_period_end, price_columns
 from ledgerstat.plans.leg_store import COLUMNS, LEGS_SCHEMA, LegStore
 from ledgerstat.sources.ledger import FEED_SCHEMAS, read_feed_stream
-from ledgerstat.session import stored
+from ledgerstat.session import new_work_path, stored
 from ledgerstat.settings import HOUR_SECONDS, period_seconds
 
 def start_legs_stream(
@@ -125,11 +125,15 @@ def start_stats_stream(
     closed = windowed_flows(legs, timeframe, delay_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each use of a batch runs its aggregates and their state again, so it is used once.
+        path = new_work_path(spark, "closed")
+        batch.write.parquet(path)
+        closed_now = spark.read.schema(batch.schema).parquet(path)
         priced = price_at_period_end(
-            batch, unit_ticks, timeframe, {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
+            closed_now, unit_ticks, timeframe, {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
         ).withColumn("period_start_date", period_start(F.col("period"), timeframe))
         rows = priced.select(*flows.STATS_COLUMNS).withColumn("creation_date", F.current_timestamp())
-        _overwrite_periods(rows, stats_path)
+        _overwrite_periods(rows.hint("rebalance", "period"), stats_path)
         if leaderboard_path:
             # A batch holds every row of the periods it closes, so it ranks them completely.
             _overwrite_periods(leaderboard(rows, k), leaderboard_path)

@@ -61,3 +61,10 @@ def test_bounce_model_trains_on_stored_rows(spark, data_dir, monkeypatch):
 def test_distinct_callers_of_quiet_contracts_are_exact(spark):
     calls = spark.range(60_000).select((F.col("id") % 20).cast("string").alias("contract"), F.sha1(F.col("id").cast("string")).alias("trigger_address"), F.lit(0).alias("ts"))
     assert all(abs(r["approx_callers"] - 3000) <= 3 for r in sketches.approx_distinct_callers(calls).collect())
+
+
+def test_closed_periods_leave_the_state_once(spark, data_dir, monkeypatch):
+    plans, price = [], ledger_stream.price_at_period_end
+    monkeypatch.setattr(ledger_stream, "price_at_period_end", lambda df, *a: plans.append(plan(df)) or price(df, *a))
+    assert runs.stream_hourly_stats(spark, str(data_dir / "sf0.001")).count()
+    assert plans and not any("StateStore" in p for p in plans)
