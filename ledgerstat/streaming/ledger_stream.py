@@ -132,7 +132,7 @@ def start_stats_stream(
         priced = price_at_period_end(
             closed_now, unit_ticks, timeframe, {"usd_amount_in": "amount_in", "usd_amount_out": "amount_out"}
         ).withColumn("period_start_date", period_start(F.col("period"), timeframe))
-        rows = priced.select(*flows.STATS_COLUMNS).withColumn("creation_date", F.current_timestamp())
+        rows = stored(priced.select(*flows.STATS_COLUMNS).withColumn("creation_date", F.current_timestamp()), "stats")
         _overwrite_periods(rows.hint("rebalance", "period"), stats_path)
         if leaderboard_path:
             # A batch holds every row of the periods it closes, so it ranks them completely.
